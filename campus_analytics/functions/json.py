@@ -39,6 +39,6 @@ def json_scalar(c: ColumnOrName, path: str) -> Column:
     """
     text = _c(c)
     value = F.get_json_object(text, path)
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
     nested = F.substring(value, 1, 1).isin("{", "[") & F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
     return F.when(nested, F.lit(None).cast("string")).otherwise(value)

@@ -7,6 +7,8 @@ its new name so the spec stays in step with the data.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -50,8 +52,6 @@ def computed_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def rename_column(df: DataFrame, spec: TableSpec, old: str, new: str) -> tuple[DataFrame, TableSpec]:
     """Rename a column in the data and the spec, moving rules that mention it."""
-    import re
-
     pattern = re.compile(rf"\b{re.escape(old)}\b")
     fields = [T.StructField(new if f.name == old else f.name, f.dataType, f.nullable, f.metadata)
               for f in spec.schema.fields]

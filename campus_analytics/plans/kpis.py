@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.functions.periods import period_year
+from campus_analytics.functions.periods import is_valid_period, normalize_period, period_year
 from campus_analytics.operators.counts import refresh_counts
 from campus_analytics.operators.ranking import group_count, top_k
 from campus_analytics.plans.common import Tables
@@ -122,8 +122,6 @@ def approx_distinct_students_per_period(spark: SparkSession, root: str, rsd: flo
     ``rsd`` 0.01 keeps each estimate well inside 5% of the exact count; the
     sketch is merged map-side, so the shuffle carries one sketch per task and period.
     """
-    from campus_analytics.functions.periods import is_valid_period, normalize_period
-
     e = Tables(spark, root).enrollments.select("student_id", normalize_period("period").alias("period"))
     return (e.where(is_valid_period("period")).groupBy("period")
             .agg(F.approx_count_distinct("student_id", rsd).cast("double").alias("students")))
