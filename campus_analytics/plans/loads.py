@@ -192,7 +192,11 @@ def event_outcomes(events: DataFrame) -> DataFrame:
     Copies of an event id are identical, so one copy stands for all; the
     deduplication is a partial aggregate on the id.
     """
-    one = events.dropDuplicates(["event_id"])
+    return classify_events(events.dropDuplicates(["event_id"]))
+
+
+def classify_events(one: DataFrame) -> DataFrame:
+    """Normalized op and ``reasons`` for events that are already one row per id."""
     op = F.lower(F.trim("op"))
     valid_json = F.coalesce(is_json("payload"), F.lit(False))
     reasons = reasons_of({
