@@ -15,8 +15,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+# Column types used by the declared schemas, by their SQL names.
+_TYPES: dict[str, T.DataType] = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "SMALLINT": T.ShortType(),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "ARRAY<BIGINT>": T.ArrayType(T.LongType()),
+    "ARRAY<STRING>": T.ArrayType(T.StringType()),
+}
+
+
+def schema_of(ddl: str) -> T.StructType:
+    """A schema from ``"name TYPE, name TYPE, ..."`` (flat columns), built without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split(None, 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip().upper()]))
+    return T.StructType(fields)
+
+
+_schema = schema_of
 
 
 RAW_SCHEMAS: dict[str, T.StructType] = {

@@ -35,14 +35,15 @@ from pyspark.sql import types as T
 from campus_analytics.operators.ordering import global_prior_max
 from campus_analytics.plans.governance import AUDIT_TRAIL_COLUMNS, FAILED_LOGIN, TRAIL_GROUPS
 from campus_analytics.session import run_location
+from campus_analytics.sources.tables import schema_of
 from campus_analytics.streaming.state import BatchTables, run_until_caught_up, stream_table
 
 LATENESS = dt.timedelta(days=4)
 WINDOW = dt.timedelta(hours=1)
 
-WINDOW_SCHEMA = T.StructType.fromDDL("window_start TIMESTAMP_NTZ, principal STRING, failures BIGINT")
-CLOCK_SCHEMA = T.StructType.fromDDL("max_event_time TIMESTAMP_NTZ")
-IDS_SCHEMA = T.StructType.fromDDL("audit_id BIGINT, event_time TIMESTAMP_NTZ")
+WINDOW_SCHEMA = schema_of("window_start TIMESTAMP_NTZ, principal STRING, failures BIGINT")
+CLOCK_SCHEMA = schema_of("max_event_time TIMESTAMP_NTZ")
+IDS_SCHEMA = schema_of("audit_id BIGINT, event_time TIMESTAMP_NTZ")
 
 
 def run_audit_trail(audit: DataFrame, location: str, timeout_s: float | None = None) -> DataFrame:

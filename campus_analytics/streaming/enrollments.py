@@ -24,11 +24,12 @@ from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import COLUMNS, KEY, REPEATED_KEY, classify_enrollments
 from campus_analytics.plans.kpis import KPI_SHAPES
 from campus_analytics.session import run_location
+from campus_analytics.sources.tables import schema_of
 from campus_analytics.streaming.state import BatchTables, run_until_caught_up, stream_table
 
-ACCEPTED_SCHEMA = T.StructType.fromDDL(
+ACCEPTED_SCHEMA = schema_of(
     "student_id BIGINT, course_id BIGINT, enrolled_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, period STRING")
-REJECTED_SCHEMA = T.StructType.fromDDL(
+REJECTED_SCHEMA = schema_of(
     "student_id BIGINT, course_id BIGINT, period STRING, enrolled_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, "
     "reasons ARRAY<STRING>")
 

@@ -22,17 +22,17 @@ from campus_analytics.operators.history import OPEN_END, VERSION_COLUMNS, open_e
 from campus_analytics.operators.ordering import prior_max
 from campus_analytics.plans.loads import EVENT_COLUMNS, classify_events
 from campus_analytics.session import run_location
-from campus_analytics.sources.tables import RAW_SCHEMAS
+from campus_analytics.sources.tables import RAW_SCHEMAS, schema_of
 from campus_analytics.streaming.state import BatchTables, run_until_caught_up, stream_table
 
 OUT_OF_ORDER = "out_of_order"
 
-CURRENT_SCHEMA = T.StructType.fromDDL(
+CURRENT_SCHEMA = schema_of(
     "entity_id BIGINT, event_id BIGINT, payload STRING, valid_from TIMESTAMP_NTZ")
-LATEST_SCHEMA = T.StructType.fromDDL("entity_id BIGINT, latest_change TIMESTAMP_NTZ")
-HISTORY_SCHEMA = T.StructType.fromDDL(
+LATEST_SCHEMA = schema_of("entity_id BIGINT, latest_change TIMESTAMP_NTZ")
+HISTORY_SCHEMA = schema_of(
     "entity_id BIGINT, event_id BIGINT, payload STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ")
-QUARANTINE_SCHEMA = T.StructType.fromDDL(
+QUARANTINE_SCHEMA = schema_of(
     "event_id BIGINT, entity_id BIGINT, op STRING, payload STRING, changed_at TIMESTAMP_NTZ, "
     "received_at TIMESTAMP_NTZ, reasons ARRAY<STRING>")
 
