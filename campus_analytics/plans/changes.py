@@ -18,6 +18,7 @@ from campus_analytics.operators.changes import (ChangeRejected, apply_steps, che
                                                 delete_set_null, update_all_or_nothing, update_guarded,
                                                 update_where)
 from campus_analytics.operators.keys import assign_identity
+from campus_analytics.operators.relational import extract_entity
 from campus_analytics.operators.spec import TableSpec, rename_column
 from campus_analytics.plans.common import Tables
 from campus_analytics.session import run_location
@@ -172,17 +173,9 @@ def extract_contacts(spark: SparkSession, root: str) -> DataFrame:
     other keys get new ids after the largest contact id, in key order.
     """
     t = Tables(spark, root)
-    considered = (t.students.where(F.col("contact_id").isNull() & F.col("email").isNotNull())
-                  .select("student_id", "email", text_key("email").alias("email_key")))
-    existing = (t.contacts.where(F.col("email").isNotNull()).groupBy(text_key("email").alias("email_key"))
-                .agg(F.min("contact_id").alias("_existing")))
-    matched = considered.join(existing, "email_key", "left")
-    high = t.contacts.agg(F.max("contact_id")).first()[0] or 0
-    new_keys = matched.where(F.col("_existing").isNull()).select("email_key").distinct()
-    numbered = assign_identity(new_keys, "_new", ["email_key"], last=high)
-    linked = matched.join(numbered, "email_key", "left")
-    result = linked.select("student_id", F.coalesce("_existing", "_new").alias("contact_id"), "email_key",
-                           F.col("_existing").isNull().alias("is_new"), "email")
+    considered = t.students.where(F.col("contact_id").isNull()).select("student_id", "email")
+    linked = extract_entity(considered, t.contacts, "email", "email", "contact_id")
+    result = linked.select("student_id", "contact_id", F.col("_key").alias("email_key"), "is_new", "email")
     location = run_location(spark, "extract_contacts")
     result.write.parquet(f"{location}/links")
     links = spark.read.parquet(f"{location}/links")

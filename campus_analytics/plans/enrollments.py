@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions.periods import is_valid_period, normalize_period
 from campus_analytics.operators.dedupe import keep_first
+from campus_analytics.operators.relational import insert_if_absent
 from campus_analytics.plans.common import Tables
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_clustered
@@ -125,7 +126,7 @@ def merge_batch(stored: DataFrame, batch: DataFrame, students: DataFrame, course
     idempotent.
     """
     fresh = accepted_enrollments(batch, students, courses)
-    return fresh.join(stored.select(*KEY), KEY, "left_anti")
+    return insert_if_absent(stored.select(*COLUMNS), fresh.select(*COLUMNS), KEY)[1]
 
 
 def merge_enrollment_batch(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from campus_analytics.functions.json import is_json
 from campus_analytics.functions.text import full_name, text_key, utf16_length
 from campus_analytics.operators.quality import first_wins_unique
+from campus_analytics.operators.relational import optional_attributes
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import enrollment_outcomes
 from campus_analytics.session import run_location
@@ -171,8 +172,8 @@ def social_outcomes(socials: DataFrame, students: DataFrame) -> tuple[DataFrame,
                           "twitter_too_long": F.length("twitter") > 50,
                           "instagram_too_long": F.length("instagram") > 50})
     flagged = s.select("student_id", "twitter", "instagram", reasons.alias("reasons"))
-    kept = (flagged.where((F.size("reasons") == 0) & (F.col("twitter").isNotNull() | F.col("instagram").isNotNull()))
-            .select("student_id", "twitter", "instagram").distinct())
+    kept = optional_attributes(flagged.where(F.size("reasons") == 0), ["student_id"], ["twitter", "instagram"]
+                               ).distinct()
     return kept, flagged.where(F.size("reasons") > 0)
 
 

@@ -15,6 +15,7 @@ from campus_analytics.functions.periods import previous_term
 from campus_analytics.functions.text import full_name
 from campus_analytics.operators.ranking import (dense_rank_by_value, group_count, lag_default, pivot_counts,
                                                rows_at_group_max)
+from campus_analytics.operators.relational import pivot_dynamic
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import accepted_enrollment_keys
 
@@ -66,6 +67,22 @@ def report_course_pivot(spark: SparkSession, root: str) -> DataFrame:
     return course_pivot(_keys(t), t.courses).orderBy("course_name", "course_id")
 
 
+def report_course_pivot_all_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Enrollments per course in every term that has accepted enrollments, zero-filled.
+
+    The columns (``period_<term>`` in term order) come from the data.  Term
+    codes are two-digit years with two halves, so there are at most forty
+    columns however large the table grows.
+    """
+    t = Tables(spark, root)
+    keys = _keys(t)
+    counts = pivot_dynamic(keys, ["course_id"], "period", prefix="period_")
+    renamed = counts.toDF(*[c.lower() for c in counts.columns])
+    return renamed.join(t.courses.select("course_id", "course_name"), "course_id").select(
+        "course_id", "course_name", *[c for c in renamed.columns if c != "course_id"]).orderBy(
+        "course_name", "course_id")
+
+
 def latest_enrollments(keys: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     latest = rows_at_group_max(keys, ["student_id"], "period")
     return (latest
