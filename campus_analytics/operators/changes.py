@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 
 
 class ChangeRejected(Exception):
-    """A change broke a rule; nothing was applied."""
+    """A change broke a rule; nothing was applied.
 
-    def __init__(self, message: str, offending: Sequence = ()):
+    ``offending`` lists the offending ids when they are few; ``offending_rows``
+    is the full offending set as a DataFrame, for writing next to the run.
+    """
+
+    def __init__(self, message: str, offending: Sequence = (), offending_rows: DataFrame | None = None,
+                 count: int | None = None):
         super().__init__(message)
         self.offending = list(offending)
+        self.offending_rows = offending_rows
+        self.count = len(self.offending) if count is None else count
 
 
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -95,6 +102,9 @@ def update_guarded(df: DataFrame, cond: Column, assignments: Mapping[str, Column
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Offending ids named in a rejection message; the full set stays a DataFrame.
+MESSAGE_IDS = 1000
+
 
 def apply_steps(df: DataFrame, steps: Sequence[tuple[str, Step]], keep_through: str | None) -> DataFrame:
     """Run named steps in order and roll back to the savepoint ``keep_through``.
@@ -114,8 +124,10 @@ def update_all_or_nothing(df: DataFrame, cond: Column, assignments: Mapping[str,
                           rules: Mapping[str, Column], id_col: str) -> DataFrame:
     """Apply an update only if no changed row breaks ``rules``; else raise ``ChangeRejected``.
 
-    Rules are checked on the changed rows only.  The offending ids are
-    reported in the exception (``offending``) and nothing is returned to write.
+    Rules are checked on the changed rows only.  The exception carries the
+    number of offending rows, their ids when at most ``MESSAGE_IDS`` (the
+    message shows the first ones otherwise), and the full offending set as a
+    DataFrame for the caller to write; nothing is returned to write.
     """
     matched = F.coalesce(cond, F.lit(False))
     candidate = update_where(df, cond, assignments)
@@ -124,7 +136,11 @@ def update_all_or_nothing(df: DataFrame, cond: Column, assignments: Mapping[str,
         fails = ~F.coalesce(predicate, F.lit(True))
         broken = fails if broken is None else (broken | fails)
     offending = candidate.where(matched & broken).select(id_col)
-    ids = [r[0] for r in offending.orderBy(id_col).limit(1000).collect()]
-    if ids:
-        raise ChangeRejected(f"update rejected: {id_col} {ids} break {sorted(rules)}", ids)
+    count = offending.count()
+    if count:
+        listed = MESSAGE_IDS >= count
+        ids = [r[0] for r in offending.orderBy(id_col).limit(MESSAGE_IDS).collect()]
+        shown = ids if listed else ids + ["..."]
+        raise ChangeRejected(f"update rejected: {count} rows ({id_col} {shown}) break {sorted(rules)}",
+                             ids if listed else (), offending, count)
     return candidate

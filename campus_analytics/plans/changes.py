@@ -73,8 +73,9 @@ def credit_raise_all_or_nothing(spark: SparkSession, root: str, text: str = "Dat
                                 ) -> DataFrame:
     """Raise credits on matching courses only if every raised value keeps the 1-10 rule.
 
-    On rejection the error (with the offending course ids) is recorded next to
-    the run and the unchanged table is returned; nothing is written.
+    On rejection the error is recorded next to the run with every offending
+    course id (``offending``), and the unchanged table is returned; the
+    courses table is not written.
     """
     courses = Tables(spark, root).courses.select(*COURSE_COLUMNS)
     location = run_location(spark, "credit_raise_all_or_nothing")
@@ -83,7 +84,8 @@ def credit_raise_all_or_nothing(spark: SparkSession, root: str, text: str = "Dat
                                       {"credits": raise_by_percent("credits", rate)},
                                       COURSES_SPEC.rule_columns(), "course_id")
     except ChangeRejected as err:
-        _write_report(spark, location, {"applied": False, "error": str(err), "offending": err.offending})
+        err.offending_rows.write.parquet(f"{location}/offending")
+        _write_report(spark, location, {"applied": False, "error": str(err), "offending_rows": err.count})
         return courses
     state.write.parquet(f"{location}/courses")
     return spark.read.parquet(f"{location}/courses")

@@ -67,6 +67,17 @@ def test_credit_raise_all_or_nothing(spark, root):
     assert collected(changes.credit_raise_all_or_nothing(spark, root)) == canon(expected)
 
 
+def test_rejected_raise_writes_every_offending_id_and_no_table(spark, root):
+    before, _, broken = raised_courses(root, rate="5")
+    assert broken
+    assert collected(changes.credit_raise_all_or_nothing(spark, root, rate="5")) == canon(before)
+    runs = sorted(glob.glob(f"{shared_dir(spark)}/campus_runs/credit_raise_all_or_nothing/*"), key=os.path.getmtime)
+    latest = runs[-1]
+    written = spark.read.parquet(f"{latest}/offending").collect()
+    assert sorted(r["course_id"] for r in written) == sorted(broken)
+    assert not glob.glob(f"{latest}/courses")
+
+
 def test_all_or_nothing_rejection_names_every_offender(spark):
     # Made-up rows: two courses would leave the 1-10 range after a 50% raise.
     df = spark.createDataFrame([(1, "Data A", 9), (2, "Data B", 2), (3, "Data C", 10), (4, "Art", 10)],
@@ -75,6 +86,7 @@ def test_all_or_nothing_rejection_names_every_offender(spark):
         update_all_or_nothing(df, contains_ci("course_name", "data"), {"credits": raise_by_percent("credits", "0.5")},
                               changes.COURSES_SPEC.rule_columns(), "course_id")
     assert err.value.offending == [1, 3]
+    assert err.value.count == 2
 
 
 def test_rename_credits_column(spark, root):
