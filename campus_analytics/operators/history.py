@@ -6,8 +6,8 @@ until ``OPEN_END``.
 
 Finding "the key's next change" is a lead over the key's changes.  A single
 key can hold a large share of all changes, so the lead is computed in two
-levels: inside (key, time bucket) windows, and across buckets on a summary
-with one row per (key, bucket).  No task ever sorts a whole hot key.
+levels: inside balanced (key, time) ranges, and across ranges on a summary
+with one row per (key, range).  No task ever sorts a whole hot key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus_analytics.operators.ordering import range_bucketed
+
 # Open end of a current version: the largest microsecond timestamp.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
 
@@ -27,9 +29,13 @@ def open_end():
     return F.lit(OPEN_END).cast("timestamp_ntz")
 
 
-def next_in_key(df: DataFrame, key: str, ts: str, out: str, bucket: str = "hour") -> DataFrame:
-    """Add ``out``: the next ``ts`` of the same ``key`` (NULL for the last); ``ts`` unique per key."""
-    b = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+def next_in_key(df: DataFrame, key: str, ts: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the next ``ts`` of the same ``key`` (NULL for the last); ``ts`` unique per key.
+
+    Buckets are balanced ranges of (key, ts), so the per-key summary has at
+    most one row per range and a window never holds more than one range.
+    """
+    b = range_bucketed(df, [key, ts], partitions)
     inner = b.withColumn("_lead", F.lead(ts).over(Window.partitionBy(key, "_bucket").orderBy(ts)))
     summary = b.groupBy(key, "_bucket").agg(F.min(ts).alias("_first"))
     following = summary.withColumn("_next_bucket_first",

@@ -16,6 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus_analytics.session import shared_dir
+
+
+def range_bucketed(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_bucket``: the number of a contiguous, balanced range of ``cols``.
+
+    Range partitioning cuts even a key that holds a third of all rows into
+    ranges of about rows/partitions each, and bucket numbers increase along
+    ``cols``.  Range bounds come from sampling, so the bucketed rows are
+    checkpointed to the shared folder: every consumer, and any stage
+    recomputed after an executor loss, sees the same buckets.
+    """
+    shared_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+
 
 def prior_max(df: DataFrame, value: str, order: Sequence[str], out: str, bucket: Column,
               keys: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +58,14 @@ def global_prior_max(df: DataFrame, value: str, order: Sequence[str], out: str,
                      partitions: int | None = None) -> DataFrame:
     """``prior_max`` over one global order.
 
-    Rows are range-partitioned on ``order``, so partition ids are contiguous,
-    balanced buckets even when many rows share a timestamp.  The summary has
-    one row per partition, so it is bounded by the partition count.
+    The buckets are balanced ranges of ``order`` (``range_bucketed``), even
+    when many rows share a timestamp; the summary has one row per bucket.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    return prior_max(ranged, value, order, out, F.spark_partition_id())
+    return prior_max(range_bucketed(df, order, partitions), value, order, out, F.col("_bucket"))
+
+
+def keyed_prior_max(df: DataFrame, value: str, order: Sequence[str], out: str, keys: Sequence[str],
+                    partitions: int | None = None) -> DataFrame:
+    """``prior_max`` within ``keys``, with a hot key split over balanced ranges of its order."""
+    ranged = range_bucketed(df, [*keys, *order], partitions)
+    return prior_max(ranged, value, order, out, F.col("_bucket"), keys=keys)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campus_analytics.operators.history import OPEN_END, VERSION_COLUMNS, open_end, versions_from_changes
-from campus_analytics.operators.ordering import prior_max
+from campus_analytics.operators.ordering import keyed_prior_max
 from campus_analytics.plans.loads import EVENT_COLUMNS, classify_events
 from campus_analytics.session import run_location
 from campus_analytics.sources.tables import RAW_SCHEMAS, schema_of
@@ -84,8 +84,7 @@ def event_history_batch(tables: BatchTables):
         outcomes = classify_events(batch)
         invalid = outcomes.where(F.size("reasons") > 0)
         valid = outcomes.where(F.size("reasons") == 0).drop("reasons")
-        ordered = prior_max(valid, "changed_at", ["received_at", "event_id"], "_prior",
-                            F.date_trunc("hour", "received_at"), keys=["entity_id"])
+        ordered = keyed_prior_max(valid, "changed_at", ["received_at", "event_id"], "_prior", ["entity_id"])
         latest = tables.previous("latest", batch_id, LATEST_SCHEMA)
         current = tables.previous("current", batch_id, CURRENT_SCHEMA)
         if latest is not None:
