@@ -33,18 +33,31 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tupl
     ``repeats`` holds every other row with its multiplicity, so
     ``kept.count() + repeats.count() == df.count()``.  NULL keys form a group.
     """
-    cols = list(df.columns)
+    contents = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return keep_first_counted(contents, keys, order, "_copies")
+
+
+def keep_first_counted(contents: DataFrame, keys: Sequence[str], order: Sequence[str], count_col: str
+                       ) -> tuple[DataFrame, DataFrame]:
+    """``keep_first`` over distinct rows that carry their number of copies in ``count_col``.
+
+    Both outputs are derived from ``contents`` alone, so the input is read
+    once: the winners aggregate also sums the copies, which keeps Catalyst
+    from re-deriving it from the raw rows, and the shuffle that produced
+    ``contents`` is reused by every branch.
+    """
+    cols = [c for c in contents.columns if c != count_col]
     rest = [c for c in cols if c not in keys and c not in order]
     ranked = list(order) + rest
-    contents = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = contents.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_w"))
+    winners = contents.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_w"),
+                                          F.sum(count_col).alias("_group_rows"))
     kept = winners.select(*keys, *[F.col("_w")[c].alias(c) for c in ranked]).select(*cols)
 
     w = winners.alias("w")
     c = contents.alias("c")
     tagged = c.join(w, null_safe_on(c, w, keys), "inner").select(
         *[F.col(f"c.{k}").alias(k) for k in cols],
-        (F.col("c._copies") - F.when(F.struct(*[F.col(f"c.{k}") for k in ranked]).eqNullSafe(F.col("w._w")), 1)
+        (F.col(f"c.{count_col}") - F.when(F.struct(*[F.col(f"c.{k}") for k in ranked]).eqNullSafe(F.col("w._w")), 1)
          .otherwise(0)).alias("_n"))
     repeats = expand_copies(tagged.where(F.col("_n") > 0), "_n")
     return kept, repeats

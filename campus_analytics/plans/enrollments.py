@@ -9,7 +9,7 @@ Rules for a raw enrollment record:
 
 Most reports only need the accepted *keys*; ``accepted_enrollment_keys`` gives
 them with one partial aggregate and two semi-joins.  The full load
-(``classify_enrollments`` + ``keep_first``) also keeps the winning row's
+(``classify_enrollments`` + ``keep_first_counted``) also keeps the winning row's
 timestamps and every rejected row with its reasons.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_analytics.functions.periods import is_valid_period, normalize_period
-from campus_analytics.operators.dedupe import keep_first
+from campus_analytics.operators.dedupe import expand_copies, keep_first_counted
 from campus_analytics.operators.relational import insert_if_absent
 from campus_analytics.plans.common import Tables
 from campus_analytics.session import run_location
@@ -76,15 +76,18 @@ def enrollment_outcomes(enrollments: DataFrame, students: DataFrame, courses: Da
     as received.  Accepted plus rejected rows equal the input row count.
     """
     flagged = classify_enrollments(enrollments, students, courses)
-    invalid = flagged.where(F.size("reasons") > 0).select(*COLUMNS, "reasons")
-    valid = flagged.where(F.size("reasons") == 0).select(
-        "student_id", "course_id", "period_norm", "period", "enrolled_at", "loaded_at")
-    kept, repeats = keep_first(valid, ["student_id", "course_id", "period_norm"], ["loaded_at", "enrolled_at"])
+    # One pass over the raw rows: identical rows (reasons included) collapse map-side.
+    contents = flagged.groupBy(*COLUMNS, "period_norm", "reasons").agg(F.count(F.lit(1)).alias("_copies"))
+    invalid = expand_copies(contents.where(F.size("reasons") > 0).select(*COLUMNS, "reasons", "_copies"), "_copies")
+    valid = contents.where(F.size("reasons") == 0).select(
+        "student_id", "course_id", "period_norm", "period", "enrolled_at", "loaded_at", "_copies")
+    kept, repeats = keep_first_counted(valid, ["student_id", "course_id", "period_norm"], ["loaded_at", "enrolled_at"],
+                                       "_copies")
     accepted = kept.select("student_id", "course_id", F.col("period_norm").alias("period"), "enrolled_at",
                            "loaded_at", F.array().cast("array<string>").alias("reasons"),
                            F.lit("accepted").alias("outcome"))
     rejected = (repeats.select(*COLUMNS, F.array(F.lit(REPEATED_KEY)).alias("reasons"))
-                .unionByName(invalid)
+                .unionByName(invalid.select(*COLUMNS, "reasons"))
                 .withColumn("outcome", F.lit("rejected")))
     return accepted.unionByName(rejected)
 
