@@ -38,3 +38,15 @@ def previous_term(normalized: ColumnOrName) -> Column:
     yy = F.substring(c, 1, 2).cast("int")
     return F.when(F.substring(c, 4, 1) == "2", F.concat(F.substring(c, 1, 2), F.lit("S1"))).otherwise(
         F.concat(F.lpad((yy - 1).cast("string"), 2, "0"), F.lit("S2")))
+
+
+def term_index(normalized: ColumnOrName) -> Column:
+    """Consecutive number of a valid term code: 2 * YY + half - 1 (``10S1`` is 20, ``10S2`` 21)."""
+    c = _c(normalized)
+    return F.substring(c, 1, 2).cast("int") * 2 + F.substring(c, 4, 1).cast("int") - 1
+
+
+def term_of_index(index: ColumnOrName) -> Column:
+    """The term code numbered ``index`` by ``term_index``."""
+    i = _c(index)
+    return F.concat(F.lpad(F.floor(i / 2).cast("string"), 2, "0"), F.lit("S"), (i % 2 + 1).cast("string"))

@@ -104,6 +104,25 @@ def nested_role_closure(spark: SparkSession, root: str) -> DataFrame:
     return role_closure(Tables(spark, root).role_members)
 
 
+def role_membership_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Roles that reach themselves through memberships, with the shortest cycle length.
+
+    A membership edge ``member -> role`` closes a cycle when ``role`` already
+    reaches ``member`` (or they are the same name), so the check is one join
+    of the edges with the role closure, not a search per role.
+    """
+    members = Tables(spark, root).role_members
+    edges = members.select(_name("user_name").alias("member"), _name("role_name").alias("role")).distinct()
+    closure = role_closure(members).select(F.col("user_name").alias("role"), F.col("role_name").alias("member"),
+                                           "depth")
+    through = edges.join(closure, ["role", "member"]).select(
+        F.col("member").alias("role_name"), (F.col("depth") + 1).alias("cycle_length"))
+    loops = edges.where(F.col("member") == F.col("role")).select(
+        F.col("member").alias("role_name"), F.lit(1).cast("long").alias("cycle_length"))
+    return through.unionByName(loops).groupBy("role_name").agg(F.min("cycle_length").cast("long").alias(
+        "cycle_length"))
+
+
 def select_entries(grants: DataFrame, permission: str = "SELECT") -> DataFrame:
     """Effective entries per (principal, scope, target): the latest statement decides.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.functions.periods import previous_term
+from campus_analytics.functions.periods import previous_term, term_index, term_of_index
 from campus_analytics.functions.text import full_name
 from campus_analytics.operators.ranking import (dense_rank_by_value, group_count, lag_default, pivot_counts,
                                                rows_at_group_max)
@@ -157,3 +157,22 @@ def student_program_listing(spark: SparkSession, root: str) -> DataFrame:
     programs = t.programs.select("program_id", "program_name")
     return t.students.join(programs, "program_id", "left").select(
         "student_id", "first_name", "last_name", "program_id", "program_name")
+
+
+def student_term_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Terms a student skipped between their first and last term with an accepted enrollment.
+
+    The load ranking's previous load is the load of the previous *enrolled*
+    term; this report shows where that term is not the calendar term before.
+    Each student's span is expanded over consecutive term numbers, which
+    are bounded by the forty term codes, and the enrolled terms are removed
+    with an anti-join.
+    """
+    t = Tables(spark, root)
+    terms = _keys(t).select("student_id", term_index("period").alias("term")).distinct()
+    spans = terms.groupBy("student_id").agg(F.min("term").alias("_first"), F.max("term").alias("_last"))
+    # Only spans with a term strictly inside them can have a gap (sequence would count down otherwise).
+    inside = spans.where(F.col("_last") > F.col("_first") + 1).select(
+        "student_id", F.explode(F.sequence(F.col("_first") + 1, F.col("_last") - 1)).alias("term"))
+    missing = inside.join(terms, ["student_id", "term"], "left_anti")
+    return missing.select("student_id", term_of_index("term").alias("missing_period"))

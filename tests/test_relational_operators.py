@@ -15,8 +15,11 @@ from campus_analytics.plans import reports
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import accepted_enrollment_keys
 from campus_analytics.sources.tables import schema_of
+from campus_analytics.plans import governance
+from campus_analytics.session import run_location
 from conftest import canon
 
+
 STUDENT_SPEC = TableSpec(
     "students", schema_of("student_id BIGINT, first_name STRING, last_name STRING, active BOOLEAN, "
                           "full_name STRING"),
@@ -112,3 +115,32 @@ def test_course_pivot_all_terms(spark, root):
     assert out.columns == ["course_id", "course_name", *[f"period_{p.lower()}" for p in terms]]
     assert rows_of(out) == canon(expected)
     assert out.where(F.col("course_id").isNull()).count() == 0
+
+
+def test_student_term_gaps(spark, root):
+    t = Tables(spark, root)
+    keys = accepted_enrollment_keys(t.enrollments, t.students, t.courses).collect()
+
+    def index(term):
+        return int(term[:2]) * 2 + int(term[3]) - 1
+
+    def code(i):
+        return f"{i // 2:02d}S{i % 2 + 1}"
+
+    by_student: dict = {}
+    for k in keys:
+        by_student.setdefault(k["student_id"], set()).add(index(k["period"]))
+    expected = [(s, code(i)) for s, terms in by_student.items()
+                for i in range(min(terms), max(terms) + 1) if i not in terms]
+    assert rows_of(reports.student_term_gaps(spark, root)) == canon(expected)
+
+
+def test_role_membership_cycles(spark):
+    # Made-up memberships: a -> b -> c -> a is a cycle of three, d is a member of itself, e -> a only enters it.
+    edges = [("a", "b"), ("b", "c"), ("C ", "a"), ("d", "d"), ("e", "a"), ("f", "g")]
+    folder = run_location(spark, "made_up_roles")
+    members = spark.createDataFrame([(m, r, None) for m, r in edges],
+                                    "user_name string, role_name string, added_at timestamp_ntz")
+    members.write.parquet(f"{folder}/role_members.parquet")
+    got = rows_of(governance.role_membership_cycles(spark, folder))
+    assert got == canon([("a", 3), ("b", 3), ("c", 3), ("d", 1)])
