@@ -42,23 +42,22 @@ def keep_first_counted(contents: DataFrame, keys: Sequence[str], order: Sequence
     """``keep_first`` over distinct rows that carry their number of copies in ``count_col``.
 
     Both outputs are derived from ``contents`` alone, so the input is read
-    once: the winners aggregate also sums the copies, which keeps Catalyst
-    from re-deriving it from the raw rows, and the shuffle that produced
-    ``contents`` is reused by every branch.
+    once and the shuffle that produced ``contents`` is reused by every branch.
     """
     cols = [c for c in contents.columns if c != count_col]
     rest = [c for c in cols if c not in keys and c not in order]
     ranked = list(order) + rest
-    winners = contents.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_w"),
-                                          F.sum(count_col).alias("_group_rows"))
+    # Rows of ``contents`` are distinct, so the trailing copy count never decides the minimum;
+    # it keeps the count referenced, so every branch shares the aggregate that made ``contents``.
+    winners = contents.groupBy(*keys).agg(F.min(F.struct(*ranked, count_col)).alias("_w"))
     kept = winners.select(*keys, *[F.col("_w")[c].alias(c) for c in ranked]).select(*cols)
 
     w = winners.alias("w")
     c = contents.alias("c")
+    is_winner = F.struct(*[F.col(f"c.{k}") for k in ranked], F.col(f"c.{count_col}")).eqNullSafe(F.col("w._w"))
     tagged = c.join(w, null_safe_on(c, w, keys), "inner").select(
         *[F.col(f"c.{k}").alias(k) for k in cols],
-        (F.col(f"c.{count_col}") - F.when(F.struct(*[F.col(f"c.{k}") for k in ranked]).eqNullSafe(F.col("w._w")), 1)
-         .otherwise(0)).alias("_n"))
+        (F.col(f"c.{count_col}") - F.when(is_winner, 1).otherwise(0)).alias("_n"))
     repeats = expand_copies(tagged.where(F.col("_n") > 0), "_n")
     return kept, repeats
 

@@ -76,10 +76,14 @@ def enrollment_outcomes(enrollments: DataFrame, students: DataFrame, courses: Da
     as received.  Accepted plus rejected rows equal the input row count.
     """
     flagged = classify_enrollments(enrollments, students, courses)
-    # One pass over the raw rows: identical rows (reasons included) collapse map-side.
-    contents = flagged.groupBy(*COLUMNS, "period_norm", "reasons").agg(F.count(F.lit(1)).alias("_copies"))
-    invalid = expand_copies(contents.where(F.size("reasons") > 0).select(*COLUMNS, "reasons", "_copies"), "_copies")
-    valid = contents.where(F.size("reasons") == 0).select(
+    # One pass over the raw rows: identical rows (reasons included) collapse map-side.  The
+    # failure count is an aggregate output, so the valid/invalid filters stay above the
+    # aggregate and every branch reuses its one shuffle instead of rescanning the input.
+    contents = flagged.groupBy(*COLUMNS, "period_norm", "reasons").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(F.size("reasons")).alias("_failures"))
+    invalid = expand_copies(contents.where(F.col("_failures") > 0).select(*COLUMNS, "reasons", "_copies"),
+                            "_copies")
+    valid = contents.where(F.col("_failures") == 0).select(
         "student_id", "course_id", "period_norm", "period", "enrolled_at", "loaded_at", "_copies")
     kept, repeats = keep_first_counted(valid, ["student_id", "course_id", "period_norm"], ["loaded_at", "enrolled_at"],
                                        "_copies")
