@@ -44,7 +44,9 @@ def accepted_enrollment_keys(enrollments: DataFrame, students: DataFrame, course
     """Distinct accepted (student_id, course_id, period) keys, period normalized."""
     keys = (enrollments
             .select("student_id", "course_id", normalize_period("period").alias("period"))
-            .where(is_valid_period("period"))
+            # Stated although the pattern implies it, so plans that join on the period infer
+            # no extra filter and can reuse this subtree's shuffle.
+            .where(F.col("period").isNotNull() & is_valid_period("period"))
             .distinct())
     return (keys
             .join(courses.select("course_id"), "course_id", "left_semi")
