@@ -97,12 +97,27 @@ class BatchTables:
             df = df.where(F.col("batch_id") < before)
         return df.drop("batch_id")
 
+    def last_batch(self, table: str) -> int | None:
+        """The largest batch id that wrote ``table``, from the folder names (an empty snapshot counts)."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{table}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return None
+        ids = [int(name.split("=", 1)[1]) for name in (st.getPath().getName() for st in fs.listStatus(folder))
+               if name.startswith("batch_id=")]
+        return max(ids, default=None)
+
     def latest(self, table: str, schema: T.StructType) -> DataFrame:
-        """The snapshot written by the last batch of a snapshot ``table``."""
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        df = self.spark.read.schema(full).parquet(f"{self.location}/{table}")
-        last = df.select(F.max("batch_id")).first()[0]
-        return df.where(F.col("batch_id") == last).drop("batch_id")
+        """The snapshot written by the last batch of a snapshot ``table`` (empty if none was written).
+
+        The last batch is found from the folder names, not from the rows: a
+        batch that leaves the snapshot empty still replaces the one before.
+        """
+        last = self.last_batch(table)
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table, last))
 
 
 BatchFunction = Callable[[DataFrame, int], None]
