@@ -38,7 +38,8 @@ def rows_at_group_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame
     The group maximum is a partial aggregate and the rows are matched with an
     equi-join, instead of sorting each whole group in a window.
     """
-    tops = df.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.max(col).alias(col))
+    # max ignores NULLs and the equi-join never matches a NULL, so rows with NULL values drop out.
+    tops = df.groupBy(*keys).agg(F.max(col).alias(col))
     return df.join(tops, [*keys, col], "inner")
 
 
