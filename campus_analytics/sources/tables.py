@@ -86,15 +86,6 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """Read a raw table as a stream of arriving files, with its declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
-
-
 def values_source(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
                   ) -> DataFrame:
     """A relation from literal rows (small parameter tables such as request lists)."""
