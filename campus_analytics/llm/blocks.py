@@ -6,7 +6,7 @@ Hashes are 64 bits wide and depend on content alone, never on the process, the p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -115,6 +115,21 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
+def split_words[T](texts: list[bytes], known: dict[bytes, T], find: Callable[[list[bytes]], Iterable[T]], limit: int) -> list[list[bytes]]:
+    """Words of each text, once ``known`` has a value for all of them.
+
+    ``find`` gets the new words in ascending order. ``known`` starts anew when it would exceed ``limit`` words.
+    """
+    split = [t.split() for t in texts]
+    words = set().union(*split)
+    new = sorted(words.difference(known))
+    if len(known) + len(new) > limit:
+        known.clear()
+        new = sorted(words)
+    known.update(zip(new, find(new)))
+    return split
+
+
 def map_batches(frame: DataFrame, step: Callable[[pa.RecordBatch], dict[str, pa.Array | np.ndarray | list]], added: list[StructField], kept: list[str] | None = None) -> DataFrame:
     """Append columns that ``step`` computes from each Arrow batch.
 

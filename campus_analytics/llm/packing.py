@@ -10,44 +10,77 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from campus_analytics.llm.blocks import text_blocks
+from campus_analytics.llm.blocks import split_words, text_blocks
 
 #: Tokens packed together; a longer text makes a group of its own.
 GROUP_TOKENS = 1 << 21
 #: Distinct words whose ids a Python worker remembers.
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
 #: Attention cost of n tokens of one text: n + n * n / QUADRATIC_FROM.
 QUADRATIC_FROM = 2048
 
 
 class WordTokenizer:
-    """Token ids by a tokenizer whose tokens never span white space, with the ids of each distinct word kept."""
+    """Token ids of texts, found once for each distinct word.
+
+    The tokenizer must drop white space, treat letters one by one and keep a run of letters apart from what is not
+    a letter. Then a word's ids don't depend on its neighbours, and a word of plain letters can go straight to the
+    tokenizer's model.
+    """
+
+    #: Letters whose form in the model's alphabet is looked up beforehand; any other text takes the long way.
+    LETTERS = [chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (0xAA, 0xBA, 0xB5)]
+    #: Signs that may follow a word and never join it.
+    SIGNS = b"!#$%&()*+,-./:;=?@[]^_`{|}~"
 
     def __init__(self, path: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_file(path), np.uint32(end_id).tobytes()
+        self.model = self.tokenizer.model
+        split, normal = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer.normalize_str
+        self.letters = {ord(c): split(normal(c))[0][0] for c in self.LETTERS}
+        self.alphabet = "".join(self.LETTERS)
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.isascii() and text.isalpha():
+            return array("I", [t.id for t in self.model.tokenize(text.lower())]).tobytes()
+        if not text.strip(self.alphabet):
+            return array("I", [t.id for t in self.model.tokenize(text.translate(self.letters))]).tobytes()
+        stem = word.rstrip(self.SIGNS)
+        if len(stem) < len(word) and stem.decode(errors="replace")[-1:].isalpha():
+            return self._stem(stem) + self._stem(word[len(stem) :])
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _stem(self, word: bytes) -> bytes:
+        if word not in self.known:
+            self.known[word] = self._ids(word)
+        return self.known[word]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids, then the end id, as little-endian 32-bit numbers."""
-        split = [t.split() for t in texts]
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        split = split_words(texts, self.known, lambda new: map(self._ids, new), MAX_WORDS)
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """Kept by the Python worker from task to task."""
+    return WordTokenizer(path, end_id)
+
+
 def balance(lengths: list[int], size: int) -> list[tuple[int, int, int, int, int]]:
     """Pack texts of the given lengths without padding.
 
@@ -110,7 +143,7 @@ def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", size: int
     id_type = dict(docs.dtypes)[id_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sequences = WordTokenizer(path, end_id), TaskContext.get().partitionId() << 32
+        words, sequences = _tokenizer(path, end_id), TaskContext.get().partitionId() << 32
         ids: list[pa.Array] = []
         tokens: list[bytes] = []
         held = 0

@@ -1,26 +1,28 @@
 """Token counts under a unigram model, by dynamic programming over a trie.
 
 A word's best segmentation is the one whose pieces have the largest summed score. The best score of a prefix does
-not depend on what follows it, so the distinct words of a task are put in a trie and each node gets its score once,
-for all words that share the prefix. The node at which a word ends holds the word's token count.
+not depend on what follows it, so new distinct words form a trie and each node gets its score once, for all words
+that share the prefix. The node at which a word ends holds the word's token count, which is kept for the word.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField
 
-from campus_analytics.llm.blocks import map_batches, text_blocks
+from campus_analytics.llm.blocks import map_batches, split_words, text_blocks
 
 #: Stands before every word, as in the vocabulary's pieces.
 WORD_MARK = "▁"
-#: A task's trie starts anew beyond this many nodes; that costs time and changes no count.
-MAX_NODES = 400_000
+#: Distinct words whose counts a Python worker remembers.
+MAX_WORDS = 1_000_000
 
 
 def load_pieces(path: str | None = None) -> dict[str, float]:
@@ -39,49 +41,83 @@ def load_pieces(path: str | None = None) -> dict[str, float]:
 
 
 class UnigramTrie:
-    """Best scores and token counts of every prefix seen so far."""
+    """A vocabulary, linked for counting, and the counts of words seen so far."""
 
-    def __init__(self, pieces: dict[str, float], max_nodes: int = MAX_NODES):
-        self.pieces, self.max_nodes = pieces, max_nodes
-        self.longest = max(map(len, pieces), default=1)
+    def __init__(self, pieces: dict[str, float]):
+        self.known: dict[bytes, int] = {}
         #: A character outside the vocabulary is spelled in bytes, a token each.
         self.byte_score = min(pieces.values(), default=0.0) - 10
-        self.clear()
-
-    def clear(self) -> None:
-        self.child: dict[tuple[int, str], int] = {}
-        self.score, self.tokens = [0.0], [0]
-        self.counts: dict[bytes, int] = {}
-
-    def count(self, word: bytes) -> int:
-        """Tokens of one word; of equally good segmentations, the one with the fewest."""
-        known = self.counts.get(word)
-        if known is None:
-            if len(self.score) > self.max_nodes:
-                self.clear()
-            known = self.counts[word] = self._insert(WORD_MARK + word.decode(errors="replace"))
-        return known
-
-    def _insert(self, word: str) -> int:
-        child, score, tokens, pieces = self.child, self.score, self.tokens, self.pieces
-        node, path = 0, [0]
-        for end, char in enumerate(word, 1):
-            after = child.get((node, char))
-            if after is None:
-                size = len(char.encode(errors="replace"))
-                best, least = score[node] + size * self.byte_score, tokens[node] + size
-                for begin in range(max(0, end - self.longest), end):
-                    piece = pieces.get(word[begin:end])
-                    if piece is not None:
-                        total, n = score[path[begin]] + piece, tokens[path[begin]] + 1
-                        if total > best or (total == best and n < least):
-                            best, least = total, n
-                after = child[node, char] = len(score)
+        self._link(pieces)
+
+    def _link(self, pieces: dict[str, float]) -> None:
+        """Link the pieces so that one step per character finds all that end there (length and score)."""
+        self.after: list[dict[str, int]] = [{}]
+        self.ends: list[tuple[tuple[int, float], ...]] = [()]
+        for piece, value in pieces.items():
+            at = 0
+            for char in piece:
+                following = self.after[at].get(char)
+                if following is None:
+                    following = self.after[at][char] = len(self.after)
+                    self.after.append({})
+                    self.ends.append(())
+                at = following
+            self.ends[at] = ((len(piece), value),)
+        self.shorter = [0] * len(self.after)
+        level = list(self.after[0].values())
+        while level:
+            below = []
+            for at in level:
+                self.ends[at] += self.ends[self.shorter[at]]
+                for char, following in self.after[at].items():
+                    self.shorter[following] = self._follow(self.shorter[at], char)
+                    below.append(following)
+            level = below
+
+    def _follow(self, at: int, char: str) -> int:
+        while at and char not in self.after[at]:
+            at = self.shorter[at]
+        return self.after[at].get(char, 0)
+
+    def count(self, words: Iterable[bytes]) -> Iterator[int]:
+        """Tokens of each word; of equally good segmentations, the one with the fewest.
+
+        Walks the trie of the words in depth: words come in ascending order, so what one shares with the one
+        before is on the path already. Only that path is held.
+        """
+        score, tokens, matched, path = [0.0], [0], [0], ""
+        for word in words:
+            word = WORD_MARK + word.decode(errors="replace")
+            shared = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
+            del score[shared + 1 :], tokens[shared + 1 :], matched[shared + 1 :]
+            state = matched[shared]
+            for end in range(shared, len(word)):
+                char = word[end]
+                following = self.after[state].get(char)
+                state = self._follow(state, char) if following is None else following
+                ends = self.ends[state]
+                if ends and ends[-1][0] == 1:
+                    best, least = -math.inf, 0
+                else:
+                    size = len(char.encode())
+                    best, least = score[end] + size * self.byte_score, tokens[end] + size
+                for length, value in ends:
+                    total = score[end + 1 - length] + value
+                    if total > best or (total == best and tokens[end + 1 - length] < least):
+                        best, least = total, tokens[end + 1 - length] + 1
                 score.append(best)
                 tokens.append(least)
-            node = after
-            path.append(node)
-        return tokens[node]
+                matched.append(state)
+            path = word
+            yield tokens[-1]
+
+
+#: The trie of a Python worker outlives its tasks; the key tells the vocabulary.
+_TRIES: dict[int, UnigramTrie] = {}
 
 
 def count_tokens(docs: DataFrame, text: str = "text", pieces: dict[str, float] | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -91,19 +127,16 @@ def count_tokens(docs: DataFrame, text: str = "text", pieces: dict[str, float] |
     ``columns`` names the input columns to return (all by default). An added column replaces one of its name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces() if pieces is None else pieces)
-    tries: list[UnigramTrie] = []
+    vocabulary = zlib.crc32(repr(sorted(shared.value.items())).encode())
 
     def step(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        if not tries:
-            tries.append(UnigramTrie(shared.value))
-        trie, out = tries[0], np.zeros((2, batch.num_rows), np.int64)
+        if vocabulary not in _TRIES:
+            _TRIES.clear()
+            _TRIES[vocabulary] = UnigramTrie(shared.value)
+        trie, out = _TRIES[vocabulary], np.zeros((2, batch.num_rows), np.int64)
         for first, block in text_blocks(batch.column(text)):
-            for k, value in enumerate(block.texts(), first):
-                words = value.split()
-                try:
-                    out[:, k] = len(words), sum(map(trie.counts.__getitem__, words))
-                except KeyError:
-                    out[:, k] = len(words), sum(map(trie.count, words))
+            for k, words in enumerate(split_words(block.texts(), trie.known, trie.count, MAX_WORDS), first):
+                out[:, k] = len(words), sum(map(trie.known.__getitem__, words))
         return {"n_words": out[0], "n_tokens": out[1]}
 
     return map_batches(docs, step, [StructField("n_words", LongType()), StructField("n_tokens", LongType())], columns)
