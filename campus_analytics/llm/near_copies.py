@@ -6,13 +6,14 @@
    all links lie inside families. Rarity comes from a table of document counts with a fixed number of cells.
 3. In a family, a signature tree holds the OR of the members' shingle bitmaps and their range of sizes at every
    node. Walking two nodes at once skips all their pairs when even the largest possible overlap is too small, or
-   when they are known to be connected. Pairs that remain are compared exactly.
+   when they are known to be connected. A first walk over the bitmaps alone splits families, so that only texts
+   with a possible partner are gathered; a second walk compares the pairs that remain exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,11 @@ from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
 
 #: Cells of the table of document counts, as a power of two, and cells in one of its rows.
-CELL_BITS, ROW_CELLS = 20, 1 << 14
+CELL_BITS, ROW_CELLS = 22, 1 << 16
 #: Shingles of a family compared in one task; a larger family is compared block by block.
 FAMILY_SHINGLES = 2 << 20
 _LEAF = 8
+_COLUMNS = ["id", "set", "n", "bits", "row"]
 
 
 def _set_ids(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -38,24 +40,37 @@ def _set_ids(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(running[at[1:]] - running[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """A bit per shingle, in a power of two of at least twice as many bits."""
+    bits = np.zeros(1 << max(6, int(2 * len(hashes) - 1).bit_length()), bool)
+    bits[(hashes & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _bitmaps(rows: list[bytes]) -> np.ndarray:
+    """Bitmaps of one size as an array: larger ones are folded to the smallest."""
+    size = min(map(len, rows))
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(r, np.uint64).reshape(-1, size // 8)) for r in rows])
+
+
 def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """A row per text with its set's name and size, and each task's document counts by cell."""
+    """A row per text with its set's name, size and bitmap; and each task's document counts, a row for many cells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int64)
+        cells = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
             ids = batch.column(0)
             for first, block in text_blocks(batch.column(1)):
                 hashes, at = shingle_sets(block, width)
                 np.add.at(cells, (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
                 n = len(block)
-                yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(_set_ids(hashes, at)), pa.array(np.diff(at)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["id", "set", "n", "row", "cells"])
+                yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(_set_ids(hashes, at)), pa.array(np.diff(at)), pa.array([_bitmap(hashes[a:b]) for a, b in zip(at, at[1:])], pa.binary()), pa.nulls(n, pa.int32())], _COLUMNS)
         rows = cells.reshape(-1, ROW_CELLS)
         used = np.flatnonzero(rows.any(axis=1))
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(used.astype(np.int32)), pa.array([rows[r].tobytes() for r in used], pa.binary())], ["id", "set", "n", "row", "cells"])
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([rows[r].tobytes() for r in used], pa.binary()), pa.array(used.astype(np.int32))], _COLUMNS)
 
-    return docs.mapInArrow(run, "id long, set long, n long, row int, cells binary")
+    return docs.mapInArrow(run, "id long, set long, n long, bits binary, row int")
 
 
 def _counts(described: DataFrame) -> np.ndarray:
@@ -65,13 +80,13 @@ def _counts(described: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[row] = sums.get(row, 0) + np.frombuffer(cells.as_buffer(), np.int64)
+                sums[row] = sums.get(row, 0) + np.frombuffer(cells.as_buffer(), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["row", "cells"])
 
-    table = np.zeros((1 << CELL_BITS) // ROW_CELLS * ROW_CELLS, np.int64).reshape(-1, ROW_CELLS)
-    for row, cells in described.where("row IS NOT NULL").select("row", "cells").repartition("row").mapInArrow(add, "row int, cells binary").toLocalIterator():
-        table[row] = np.frombuffer(cells, np.int64)
-    return np.minimum(table.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
+    table = np.zeros(((1 << CELL_BITS) // ROW_CELLS, ROW_CELLS), np.uint32)
+    for row, cells in described.where("row IS NOT NULL").select("row", F.col("bits").alias("cells")).repartition("row").mapInArrow(add, "row int, cells binary").toLocalIterator():
+        table[row] = np.minimum(np.frombuffer(cells, np.int64), np.iinfo(np.uint32).max)
+    return table.ravel()
 
 
 def _rare_shingles(docs: DataFrame, width: int, percent: int, counts) -> DataFrame:
@@ -116,19 +131,14 @@ def _families(rare: DataFrame) -> DataFrame:
     return members.join(useful, "component").select(F.col("component").alias("family"), "set")
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links between sorted sets that connect all whom any chain of links connects.
+def similar_pairs(maps: np.ndarray, size: np.ndarray, percent: int, linked: Callable[[int, int], bool], sides: np.ndarray | None = None) -> np.ndarray:
+    """Links between sets that connect all whom any chain of links connects.
 
-    ``sides`` limits the comparison to pairs from different sides, if there are two.
+    ``maps`` and ``size`` hold a bitmap and a size per set; ``linked`` decides pairs that these can't rule out.
+    ``sides`` limits the comparison to pairs from different sides.
     """
-    order = sorted(range(len(sets)), key=lambda k: (sets[k][0], len(sets[k])))
-    size = np.array([len(sets[k]) for k in order])
-    bits = 1 << max(8, int(4 * size.max()).bit_length())
-    maps = np.zeros((len(order), bits // 8), np.uint8)
-    for r, k in enumerate(order):
-        cell = (sets[k] & np.uint64(bits - 1)).astype(np.int64)
-        np.bitwise_or.at(maps[r], cell >> 3, np.uint8(1) << (cell & 7).astype(np.uint8))
-    maps = maps.view(np.uint64)
+    order = np.array(sorted(range(len(size)), key=lambda k: maps[k].tobytes()))
+    maps, size = maps[order], size[order]
     levels = [(maps, size, size, np.bitwise_count(maps).sum(axis=1, dtype=np.int64))]
     while len(levels[-1][1]) > 1:
         cut = np.arange(0, len(levels[-1][1]), _LEAF)
@@ -139,13 +149,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int, sides: np.ndarray | None
     while todo:
         level, a, b = todo.pop()
         if level == 0:
-            if a == b or group[a] == group[b] or (side is not None and side[a] == side[b]):
-                continue
-            x, y = sets[order[a]], sets[order[b]]
-            both = np.concatenate([x, y])
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            if 100 * common >= percent * (len(both) - common):
+            if group[a] != group[b] and (side is None or side[a] != side[b]) and linked(order[a], order[b]):
                 found.append((order[a], order[b]))
                 group[group == group[b]] = group[a]
             continue
@@ -156,29 +160,53 @@ def similar_pairs(sets: list[np.ndarray], percent: int, sides: np.ndarray | None
         union, low, high, least = levels[level - 1]
         first, second = (np.arange(k * _LEAF, min((k + 1) * _LEAF, len(low))) for k in (a, b))
         shared = np.bitwise_count(union[first][:, None] & union[second][None]).sum(axis=2, dtype=np.int64)
-        apart = [np.maximum(0, least[k][s] - shared) for k, s in ((first, (slice(None), None)), (second, (None, slice(None))))]
+        # Shingles that the sets of one node have and those of the other lack, at least; and common ones, at most.
+        apart = np.maximum(0, least[first][:, None] - shared), np.maximum(0, least[second][None] - shared)
         most = np.minimum(high[first][:, None] - apart[0], high[second][None] - apart[1])
         near = (100 * most >= percent * (most + apart[0] + apart[1])) & (100 * high[first][:, None] >= percent * low[second][None]) & (100 * high[second][None] >= percent * low[first][:, None])
         todo += [(level - 1, int(first[i]), int(second[j])) for i, j in np.argwhere(near) if first[i] <= second[j]]
-    return found
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def _walk(group: pd.DataFrame, percent: int, linked: Callable[[int, int], bool]) -> pd.DataFrame:
+    sides, ids = group["side"].to_numpy(), group["id"].to_numpy()
+    pairs = similar_pairs(_bitmaps(list(group["bits"])), group["n"].to_numpy(), percent, linked, sides if sides.max() > sides.min() else None)
+    return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
+def _possible_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect, in each group, all sets between which the bitmaps allow a chain of links."""
+    return members.groupBy("family", "i", "j").applyInPandas(lambda group: _walk(group, percent, lambda a, b: True), "a long, b long")
 
 
 def _link_families(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links inside each group of texts (columns ``group``, ``id``, ``side`` and ``text``)."""
+    """Links inside each group of texts (columns ``family``, ``i``, ``j``, ``id``, ``side`` and ``text``)."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         sets = []
         for _, block in text_blocks(pa.array(group["text"], pa.string())):
             hashes, at = shingle_sets(block, width)
             sets += [hashes[a:b] for a, b in zip(at, at[1:])]
-        sides = group["side"].to_numpy()
-        pairs = np.array(similar_pairs(sets, percent, sides if sides.max() > sides.min() else None), np.int64).reshape(-1, 2)
-        ids = group["id"].to_numpy()
-        return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+        def linked(a: int, b: int) -> bool:
+            both = np.concatenate([sets[a], sets[b]])
+            both.sort()
+            common = int((both[1:] == both[:-1]).sum())
+            return 100 * common >= percent * (len(both) - common)
+
+        return _walk(group.assign(bits=[_bitmap(x) for x in sets], n=[len(x) for x in sets]), percent, linked)
 
     return members.groupBy("family", "i", "j").applyInPandas(run, "a long, b long")
 
 
+def _deal(families: DataFrame, size: str, limit: int) -> DataFrame:
+    """Groups (``family``, ``i``, ``j``) of at most about ``limit`` that bring every two members of a family together."""
+    blocks = families.groupBy("family").agg(F.ceil(F.sum(size) / limit).cast("int").alias("blocks"))
+    dealt = families.join(blocks, "family").withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    return (dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")}).drop("other", "blocks"))
+
+
 def near_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked, directly or in steps, by a Jaccard similarity of ``percent`` or more.
 
@@ -195,14 +223,11 @@ def near_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id", wid
     first = heads.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n"))
     counts = spark.sparkContext.broadcast(_counts(described))
     families = _families(_rare_shingles(docs.select("text"), width, percent, counts)).join(first, "set")
-    families = write_and_read(spark, families, run_location(spark, "families"))
-
-    blocks = families.groupBy("family").agg(F.ceil(F.sum("n") / FAMILY_SHINGLES).cast("int").alias("blocks"))
-    dealt = (families.join(blocks, "family").withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .select("id", F.struct("family", "side", "blocks").alias("place")).groupBy("id").agg(F.collect_list("place").alias("places")))
-    members = (docs.join(dealt, "id").dropDuplicates(["id"]).select("id", "text", F.explode("places").alias("p"))
-               .select("id", "text", "p.family", "p.side", F.explode(F.expr("sequence(0, p.blocks - 1)")).alias("other"))
-               .select("id", "text", "family", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")))
+    bitmaps = described.where("row IS NULL").select("id", "bits").dropDuplicates(["id"])
+    possible = connected_components(_possible_links(_deal(families.join(bitmaps, "id"), "n", FAMILY_SHINGLES), percent))
+    likely = possible.select(F.col("node").alias("id"), F.col("component").alias("family")).join(first, "id")
+    places = _deal(likely, "n", FAMILY_SHINGLES).groupBy("id").agg(F.collect_list(F.struct("family", "side", "i", "j")).alias("places"))
+    members = docs.join(places, "id").dropDuplicates(["id"]).select("id", "text", F.explode("places").alias("p")).select("id", "text", "p.*")
     labels = connected_components(_link_families(members, width, percent))
     classes = first.join(labels, F.col("id") == F.col("node"), "left").select("set", F.coalesce("component", "id").alias("component_id"))
     return (heads.join(classes.withColumn("filled", F.lit(True)), (heads["set"] == classes["set"]) & (heads["n"] > 0), "left")
