@@ -14,8 +14,9 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from campus_analytics.llm.blocks import map_batches, text_blocks
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
 
@@ -23,9 +24,13 @@ from campus_analytics.sources.sinks import write_and_read
 PART_ROWS = 20_000
 
 
-def word_count(text: str) -> Column:
-    """Number of words in a text (runs of characters other than space and the controls 9 to 13); 0 for null."""
-    return F.coalesce(F.expr(f"regexp_count(`{text}`, '[^\\\\x20\\\\x09-\\\\x0D]+')"), F.lit(0)).cast("long")
+def count_words(docs: DataFrame, text: str = "text", name: str = "size", columns: list[str] | None = None) -> DataFrame:
+    """Add the number of words (runs of bytes other than space and the controls 9 to 13); a null text has none."""
+
+    def step(batch: pa.RecordBatch) -> dict[str, list[int]]:
+        return {name: [len(t.split()) for _, block in text_blocks(batch.column(text)) for t in block.texts()]}
+
+    return map_batches(docs, step, [StructField(name, LongType())], columns)
 
 
 def weighted_targets(sizes: Mapping[str | None, int], weights: Sequence[float], limit: float) -> dict[str | None, float]:

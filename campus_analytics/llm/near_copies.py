@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -68,7 +69,7 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
         rows = cells.reshape(-1, ROW_CELLS)
         used = np.flatnonzero(rows.any(axis=1))
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([rows[r].tobytes() for r in used], pa.binary()), pa.array(used.astype(np.int32))], _COLUMNS)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([zlib.compress(rows[r].tobytes(), 1) for r in used], pa.binary()), pa.array(used.astype(np.int32))], _COLUMNS)
 
     return docs.mapInArrow(run, "id long, set long, n long, bits binary, row int")
 
@@ -80,7 +81,7 @@ def _counts(described: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[row] = sums.get(row, 0) + np.frombuffer(cells.as_buffer(), np.uint32).astype(np.int64)
+                sums[row] = sums.get(row, 0) + np.frombuffer(zlib.decompress(cells.as_buffer()), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["row", "cells"])
 
     table = np.zeros(((1 << CELL_BITS) // ROW_CELLS, ROW_CELLS), np.uint32)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from campus_analytics.llm import impact_search, language, mixing, near_copies, packing, quality, repeats, token_counts, url_filter
+from campus_analytics.session import run_location
+from campus_analytics.sources.sinks import write_and_read
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,7 +67,8 @@ def document_families(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix takes of every document, so that sources weigh 5, 2 and 1 in turn."""
-    docs = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    sized = mixing.count_words(_table(spark, root, "documents").select("doc_id", "source", "text"), columns=["doc_id", "source"])
+    docs = write_and_read(spark, sized, run_location(spark, "document_sizes"))
     sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = mixing.weighted_targets(sizes, (5, 2, 1), 3)
     mixed = mixing.mix(docs, {"source": targets})
