@@ -11,6 +11,8 @@ Both succeed only for exactly one value.  Repeated keys must be allowed
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,15 +32,19 @@ def is_json(c: ColumnOrName) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(starts_ok & in_array & in_object)
 
 
-def json_scalar(c: ColumnOrName, path: str) -> Column:
-    """Scalar at ``path`` as text, for a payload already known to be valid.
+def json_scalar(c: ColumnOrName, key: str) -> Column:
+    """Scalar of a top-level property as text, for a payload already known to be valid.
 
-    Strings come back unescaped; ``true``/``false`` as written.  Missing
-    paths, JSON null, objects and arrays give NULL.  With repeated keys the
-    first occurrence counts (``get_json_object`` reads the text in order).
+    Strings come back unescaped; numbers, ``true`` and ``false`` as written.
+    A missing property, JSON null, objects and arrays give NULL, and so does a
+    payload that is an array.  When a key repeats, its first occurrence counts.
     """
     text = _c(c)
-    value = F.get_json_object(text, path)
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    nested = F.substring(value, 1, 1).isin("{", "[") & F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
-    return F.when(nested, F.lit(None).cast("string")).otherwise(value)
+    value = F.from_json(text, "map<string,string>")[key]
+    kind = F.schema_of_variant(F.from_json(text, "map<string,variant>")[key])
+    # The parser rewrites numbers; of the numbers written after the key's name, take the first of equal value.
+    pattern = rf'"{re.escape(key)}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
+    written = F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda x: x.try_cast("double") == value.try_cast("double"))
+    number = F.coalesce(F.try_element_at(written, F.lit(1)), value)
+    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(~F.coalesce(kind.rlike("^(OBJECT|ARRAY|VOID)"), F.lit(True)), F.when(is_number, number).otherwise(value))

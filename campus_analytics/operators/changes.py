@@ -17,16 +17,13 @@ from pyspark.sql import functions as F
 class ChangeRejected(Exception):
     """A change broke a rule; nothing was applied.
 
-    ``offending`` lists the offending ids when they are few; ``offending_rows``
-    is the full offending set as a DataFrame, for writing next to the run.
+    ``offending_rows`` holds the id of every offending row, for writing next to the run; ``count`` is their number.
     """
 
-    def __init__(self, message: str, offending: Sequence = (), offending_rows: DataFrame | None = None,
-                 count: int | None = None):
+    def __init__(self, message: str, offending_rows: DataFrame, count: int):
         super().__init__(message)
-        self.offending = list(offending)
         self.offending_rows = offending_rows
-        self.count = len(self.offending) if count is None else count
+        self.count = count
 
 
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -102,9 +99,6 @@ def update_guarded(df: DataFrame, cond: Column, assignments: Mapping[str, Column
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Offending ids named in a rejection message; the full set stays a DataFrame.
-MESSAGE_IDS = 1000
-
 
 def apply_steps(df: DataFrame, steps: Sequence[tuple[str, Step]], keep_through: str | None) -> DataFrame:
     """Run named steps in order and roll back to the savepoint ``keep_through``.
@@ -125,9 +119,8 @@ def update_all_or_nothing(df: DataFrame, cond: Column, assignments: Mapping[str,
     """Apply an update only if no changed row breaks ``rules``; else raise ``ChangeRejected``.
 
     Rules are checked on the changed rows only.  The exception carries the
-    number of offending rows, their ids when at most ``MESSAGE_IDS`` (the
-    message shows the first ones otherwise), and the full offending set as a
-    DataFrame for the caller to write; nothing is returned to write.
+    number of offending rows and all their ids as a DataFrame for the caller
+    to write; nothing is returned to write.
     """
     matched = F.coalesce(cond, F.lit(False))
     candidate = update_where(df, cond, assignments)
@@ -138,9 +131,5 @@ def update_all_or_nothing(df: DataFrame, cond: Column, assignments: Mapping[str,
     offending = candidate.where(matched & broken).select(id_col)
     count = offending.count()
     if count:
-        listed = MESSAGE_IDS >= count
-        ids = [r[0] for r in offending.orderBy(id_col).limit(MESSAGE_IDS).collect()]
-        shown = ids if listed else ids + ["..."]
-        raise ChangeRejected(f"update rejected: {count} rows ({id_col} {shown}) break {sorted(rules)}",
-                             ids if listed else (), offending, count)
+        raise ChangeRejected(f"update rejected: {count} rows break {sorted(rules)}", offending, count)
     return candidate

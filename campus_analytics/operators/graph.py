@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from campus_analytics.session import shared_dir
 
 
-def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst", seeds: DataFrame | None = None,
-                    max_rounds: int | None = None) -> DataFrame:
+def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst", seeds: DataFrame | None = None) -> DataFrame:
     """All (src, dst, depth) with dst reachable from src in ``depth`` >= 1 steps, src != dst.
 
     ``seeds`` (a one-column frame named ``src``) restricts the start nodes.
@@ -33,10 +32,7 @@ def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst", seeds:
     frontier = first.where(F.col("src") != F.col("dst")).withColumn("depth", F.lit(1).cast("long")).checkpoint()
     rounds = [frontier]
     step_edges = e.withColumnRenamed("src", "_via").withColumnRenamed("dst", "_next")
-    n = 1
     while not frontier.isEmpty():
-        if max_rounds is not None and n >= max_rounds:
-            break
         known = reduce(DataFrame.unionByName, rounds)
         step = (frontier.join(step_edges, frontier["dst"] == step_edges["_via"])
                 .select("src", F.col("_next").alias("dst"), (F.col("depth") + 1).alias("depth"))
@@ -44,5 +40,4 @@ def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst", seeds:
                 .groupBy("src", "dst").agg(F.min("depth").alias("depth")))
         frontier = step.join(known.select("src", "dst"), ["src", "dst"], "left_anti").checkpoint()
         rounds.append(frontier)
-        n += 1
     return reduce(DataFrame.unionByName, rounds)

@@ -67,35 +67,32 @@ def versions_from_changes(changes: DataFrame) -> DataFrame:
     return opened.join(payloads, "event_id").select(*VERSION_COLUMNS)
 
 
-def latest_change_times(versions: DataFrame) -> DataFrame:
-    """Per entity, the time of its last counted change recorded in ``versions``."""
-    closing = F.when(F.col("valid_to") == open_end(), F.col("valid_from")).otherwise(F.col("valid_to"))
-    return versions.groupBy("entity_id").agg(F.max(F.greatest("valid_from", closing)).alias("_latest"))
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Per entity, the time of its last counted change (``last_change``), deletes that close nothing included."""
+    return changes.groupBy("entity_id").agg(F.max("changed_at").alias("last_change"))
 
 
-def version_rows(versions: DataFrame | None, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of counted changes to stored versions: (next versions, rejected changes).
+def version_rows(versions: DataFrame, last: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply a batch of counted changes to stored versions and their entities' ``last`` changes.
 
-    A change not later than its entity's latest recorded change is rejected
-    (system time only moves forward).  Open versions of touched entities are
-    re-derived together with the new changes; closed versions pass through.
+    Returns the next versions, the late changes and the next ``last``.  A change
+    not later than its entity's last counted change is late (system time only
+    moves forward).  Open versions of touched entities are re-derived together
+    with the new changes; closed versions pass through.
     """
-    if versions is None:
-        return versions_from_changes(changes), changes.limit(0)
-    latest = latest_change_times(versions)
-    tagged = changes.join(latest, "entity_id", "left")
-    late = F.col("_latest").isNotNull() & (F.col("changed_at") <= F.col("_latest"))
-    rejected = tagged.where(late).drop("_latest")
-    accepted = tagged.where(~late).drop("_latest")
+    tagged = changes.join(last, "entity_id", "left")
+    is_late = F.coalesce(F.col("changed_at") <= F.col("last_change"), F.lit(False))
+    accepted = tagged.where(~is_late).drop("last_change")
     touched = accepted.select("entity_id").distinct()
     is_open = F.col("valid_to") == open_end()
     reopened = (versions.where(is_open).join(touched, "entity_id", "left_semi")
                 .select("entity_id", "event_id", F.lit("upsert").alias("op"), "payload",
                         F.col("valid_from").alias("changed_at")))
     untouched_open = versions.where(is_open).join(touched, "entity_id", "left_anti")
-    closed = versions.where(~is_open)
     rebuilt = versions_from_changes(reopened.unionByName(accepted.select(*reopened.columns)))
-    return closed.unionByName(untouched_open).unionByName(rebuilt), rejected
+    following = last.unionByName(last_changes(accepted)).groupBy("entity_id").agg(F.max("last_change").alias("last_change"))
+    return (versions.where(~is_open).unionByName(untouched_open).unionByName(rebuilt),
+            tagged.where(is_late).drop("last_change"), following)
 
 
 def split_current_history(versions: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,9 @@
 
 A global ``row_number`` runs in one task and ``monotonically_increasing_id``
 is neither consecutive nor stable, so numbering is done in three steps:
-range-partition the rows on their order key, count each partition (one small
-row per partition), turn the counts into offsets, and number rows inside each
-partition.  The result depends only on the order key, never on file layout.
+cut the rows into ranges of their order key, count each range (one small row
+per range), turn the counts into offsets, and number rows inside each range.
+Counts and numbers come from the same checkpointed ranges.  The result depends only on the order key, never on file layout.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus_analytics.operators.ordering import range_bucketed
+
 
 def assign_identity(rows: DataFrame, col: str, order: Sequence[str], last: int = 0, step: int = 1,
                     partitions: int | None = None) -> DataFrame:
@@ -23,17 +25,15 @@ def assign_identity(rows: DataFrame, col: str, order: Sequence[str], last: int =
     ``last`` is the table's high-water mark (kept apart from ``max(id)`` so a
     deleted id is never handed out again).
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: the running total is a window over at most n rows.
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(
-            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    out = numbered.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    ranged = range_bucketed(rows, order, partitions)
+    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range: the running total is a window over at most as many rows as there are ranges.
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    out = numbered.join(F.broadcast(offsets), "_bucket")
     return out.withColumn(col, (F.lit(last) + (F.col("_offset") + F.col("_rn")) * F.lit(step)).cast("long")
-                          ).drop("_pid", "_rn", "_offset")
+                          ).drop("_bucket", "_rn", "_offset")
 
 
 def assign_sequence(rows: DataFrame, col: str, order: Sequence[str], next_value: int = 1000, step: int = 1

@@ -20,9 +20,6 @@ from campus_analytics.operators.keys import assign_identity
 from campus_analytics.operators.ranking import pivot_counts, pivot_sum
 from campus_analytics.operators.spec import TableSpec, apply_defaults, computed_columns
 
-# Largest number of columns a data-driven pivot may create.
-MAX_PIVOT_VALUES = 1000
-
 
 def high_water_mark(df: DataFrame, col: str) -> int:
     """Largest value of ``col`` (0 for an empty table): one number to the driver."""
@@ -63,27 +60,19 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return target.unionByName(inserted.select(*target.columns)), inserted
 
 
-def pivot_values(df: DataFrame, on: str, max_values: int = MAX_PIVOT_VALUES) -> list:
-    """Sorted distinct non-NULL values of ``on``; fails if there are more than ``max_values``.
-
-    The values become column names, so the list must be small: only the
-    bounded distinct set reaches the driver, never the rows.
-    """
-    values = [r[0] for r in df.select(on).where(F.col(on).isNotNull()).distinct()
-              .orderBy(on).limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{on} has more than {max_values} distinct values; pass the columns explicitly")
-    return values
+def pivot_values(df: DataFrame, on: str) -> list:
+    """Sorted distinct non-NULL values of ``on``, which become the names of a pivot's columns."""
+    return [r[0] for r in df.select(on).where(F.col(on).isNotNull()).distinct().orderBy(on).collect()]
 
 
 def pivot_dynamic(df: DataFrame, keys: Sequence[str], on: str, measure: str | None = None,
-                  prefix: str = "", max_values: int = MAX_PIVOT_VALUES) -> DataFrame:
+                  prefix: str = "") -> DataFrame:
     """A pivot whose columns are the values of ``on`` found in the data.
 
     Without ``measure`` cells count rows and are zero-filled; with it they sum
     the measure and an empty cell is NULL.
     """
-    values = pivot_values(df, on, max_values)
+    values = pivot_values(df, on)
     if measure is None:
         return pivot_counts(df, keys, on, values, [f"{prefix}{v}" for v in values])
     out = pivot_sum(df, keys, on, values, measure)

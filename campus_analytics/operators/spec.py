@@ -51,12 +51,14 @@ def computed_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def rename_column(df: DataFrame, spec: TableSpec, old: str, new: str) -> tuple[DataFrame, TableSpec]:
-    """Rename a column in the data and the spec, moving rules that mention it."""
+    """Rename a column in the data and the spec, with the rules, defaults and computed columns that mention it."""
     pattern = re.compile(rf"\b{re.escape(old)}\b")
     fields = [T.StructField(new if f.name == old else f.name, f.dataType, f.nullable, f.metadata)
               for f in spec.schema.fields]
     rules = {name.replace(old, new): pattern.sub(new, sql) for name, sql in spec.rules.items()}
-    new_spec = replace(spec, schema=T.StructType(fields), rules=rules,
+    defaults, computed = ({(new if name == old else name): pattern.sub(new, sql) for name, sql in part.items()}
+                          for part in (spec.defaults, spec.computed))
+    new_spec = replace(spec, schema=T.StructType(fields), rules=rules, defaults=defaults, computed=computed,
                        key=tuple(new if k == old else k for k in spec.key))
     return df.withColumnRenamed(old, new), new_spec
 

@@ -85,7 +85,8 @@ def credit_raise_all_or_nothing(spark: SparkSession, root: str, text: str = "Dat
                                       COURSES_SPEC.rule_columns(), "course_id")
     except ChangeRejected as err:
         err.offending_rows.write.parquet(f"{location}/offending")
-        _write_report(spark, location, {"applied": False, "error": str(err), "offending_rows": err.count})
+        _write_report(spark, location, {"applied": False, "error": f"{err}; their ids are in {location}/offending",
+                                        "offending_rows": err.count})
         return courses
     state.write.parquet(f"{location}/courses")
     return spark.read.parquet(f"{location}/courses")

@@ -110,10 +110,19 @@ def language_level_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return levels.where(F.col("levels") > 1)
 
 
-def check_dependency(df: DataFrame, determinant: list[str], dependent: list[str]) -> DataFrame:
-    """Determinant values that map to more than one dependent value (a broken functional dependency)."""
-    distinct = df.select(*determinant, F.struct(*dependent).alias("_dep")).distinct()
-    return distinct.groupBy(*determinant).agg(F.count(F.lit(1)).alias("values")).where(F.col("values") > 1)
+def program_attribute_dependency(spark: SparkSession, root: str) -> DataFrame:
+    """Programs recorded with conflicting names or faculties, though both should follow from the program alone.
+
+    Texts compare in lower case without surrounding spaces; NULL texts and programs are ignored.
+    """
+    t = Tables(spark, root)
+    records = t.program_records
+    named = t.programs.select("program_id", F.lit("program_name").alias("attribute"), F.col("program_name").alias("value"))
+    recorded = records.select("program_id", F.explode(F.create_map(
+        F.lit("program_name"), "program_name", F.lit("faculty"), "faculty")).alias("attribute", "value"))
+    values = named.unionByName(recorded).select("program_id", "attribute", F.lower(F.trim("value")).alias("value"))
+    found = values.where("program_id IS NOT NULL AND value IS NOT NULL").distinct()
+    return found.groupBy("program_id", "attribute").agg(F.count(F.lit(1)).alias("distinct_values")).where("distinct_values > 1")
 
 
 def broken_dependencies(spark: SparkSession, root: str) -> DataFrame:

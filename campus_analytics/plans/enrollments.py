@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions.periods import is_valid_period, normalize_period
 from campus_analytics.operators.dedupe import expand_copies, keep_first_counted
-from campus_analytics.operators.relational import insert_if_absent
 from campus_analytics.plans.common import Tables
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_clustered
@@ -116,7 +115,7 @@ def write_enrollment_load(spark: SparkSession, outcomes: DataFrame, location: st
     accepted table as written.
     """
     outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(location)
-    written = spark.read.parquet(location)
+    written = spark.read.schema(outcomes.schema).parquet(location)
     return written.where(F.col("outcome") == "accepted").select(*COLUMNS)
 
 
@@ -127,19 +126,12 @@ def load_enrollments(spark: SparkSession, root: str) -> DataFrame:
     return write_enrollment_load(spark, outcomes, run_location(spark, "load_enrollments"))
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Rows of an arriving raw batch whose key is not stored yet (first arrival wins).
+def merge_enrollment_batch(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Merge the rows loaded at or after ``cutoff`` into the table loaded before it.
 
-    ``stored`` is an accepted enrollments table (period normalized).  Re-running
-    with the merged table as ``stored`` yields nothing, so the merge is
-    idempotent.
+    Every row is merged or quarantined: ``stored`` and ``batch`` hold the rejected rows of both parts under
+    ``outcome=rejected``, and ``batch_already_stored`` the batch's valid rows whose key was stored before.
     """
-    fresh = accepted_enrollments(batch, students, courses)
-    return insert_if_absent(stored.select(*COLUMNS), fresh.select(*COLUMNS), KEY)[1]
-
-
-def merge_enrollment_batch(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Merge the rows loaded at or after ``cutoff`` into the table loaded before it."""
     t = Tables(spark, root)
     raw = t.enrollments
     location = run_location(spark, "merge_enrollment_batch")
@@ -147,10 +139,11 @@ def merge_enrollment_batch(spark: SparkSession, root: str, cutoff: dt.datetime =
         spark, enrollment_outcomes(raw.where(F.col("loaded_at") < F.lit(cutoff)), t.students, t.courses),
         f"{location}/stored")
     batch = raw.where(F.col("loaded_at") >= F.lit(cutoff))
-    batch_outcomes = enrollment_outcomes(batch, t.students, t.courses)
-    batch_outcomes.where(F.col("outcome") == "rejected").write.parquet(f"{location}/batch_quarantine")
-    inserted = merge_batch(stored, batch, t.students, t.courses)
-    merged = stored.unionByName(inserted.select(*COLUMNS))
+    fresh = write_enrollment_load(spark, enrollment_outcomes(batch, t.students, t.courses), f"{location}/batch")
+    known = stored.select(*KEY).distinct()
+    (fresh.join(known, KEY, "left_semi").select(*COLUMNS, F.array(F.lit(REPEATED_KEY)).alias("reasons"))
+     .write.parquet(f"{location}/batch_already_stored"))
+    merged = stored.unionByName(fresh.join(known, KEY, "left_anti").select(*COLUMNS))
     merged.write.parquet(f"{location}/merged")
     return spark.read.parquet(f"{location}/merged")
 

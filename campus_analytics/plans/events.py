@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_analytics.functions.json import is_json, json_scalar
-from campus_analytics.operators.history import (VERSION_COLUMNS, counted_changes, split_current_history,
-                                                state_as_of, version_rows)
+from campus_analytics.operators.history import (VERSION_COLUMNS, counted_changes, last_changes,
+                                                split_current_history, state_as_of, version_rows,
+                                                versions_from_changes)
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.loads import EVENT_COLUMNS, accepted_rows, event_outcomes
 from campus_analytics.session import run_location
+from campus_analytics.sources.sinks import write_and_read
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1)
+DEFAULT_BATCH_CUTOFF = dt.datetime(2025, 4, 1)
 
 
 def _events(t: Tables) -> DataFrame:
@@ -29,8 +32,8 @@ def json_payload_validity(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_fields(events: DataFrame) -> DataFrame:
     valid = events.where(F.coalesce(is_json("payload"), F.lit(False)))
-    return valid.select("event_id", json_scalar("payload", "$.tipo").alias("tipo"),
-                        json_scalar("payload", "$.origen").alias("origen"))
+    return valid.select("event_id", json_scalar("payload", "tipo").alias("tipo"),
+                        json_scalar("payload", "origen").alias("origen"))
 
 
 def event_payload_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +50,7 @@ def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
 def event_versions(t: Tables) -> DataFrame:
     """Versions built from the accepted change log (ties at one time: largest event id)."""
     changes = accepted_rows(event_outcomes(t.app_events), EVENT_COLUMNS)
-    versions, _ = version_rows(None, counted_changes(changes))
-    return versions
+    return versions_from_changes(counted_changes(changes))
 
 
 def version_event_history(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +60,30 @@ def version_event_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{location}/versions").select(*VERSION_COLUMNS)
 
 
+def merge_history(spark: SparkSession, stored: DataFrame, batch: DataFrame, location: str) -> DataFrame:
+    """Build the history of ``stored`` events, then apply a later ``batch`` to it; both are raw event rows.
+
+    Writes under ``location`` the stored history, the next one (``merged``), each entity's last counted change for
+    the batch after this (``merged_last``), and the batch's invalid and late changes with their reasons (``rejected``).
+    """
+    before = counted_changes(accepted_rows(event_outcomes(stored), EVENT_COLUMNS))
+    versions = write_and_read(spark, versions_from_changes(before), f"{location}/stored")
+    last = write_and_read(spark, last_changes(before), f"{location}/stored_last")
+    outcomes = event_outcomes(batch)
+    merged, late, following = version_rows(versions, last, counted_changes(accepted_rows(outcomes, EVENT_COLUMNS)))
+    rejected = outcomes.where(F.size("reasons") > 0).unionByName(late.withColumn("reasons", F.array(F.lit("late_change"))))
+    rejected.write.parquet(f"{location}/rejected")
+    following.write.parquet(f"{location}/merged_last")
+    return write_and_read(spark, merged, f"{location}/merged").select(*VERSION_COLUMNS)
+
+
+def merge_event_history_batch(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_BATCH_CUTOFF) -> DataFrame:
+    """Apply the events received from ``cutoff`` on to the history of those received before."""
+    events, limit = Tables(spark, root).app_events, F.lit(cutoff).cast("timestamp_ntz")
+    return merge_history(spark, events.where(F.col("received_at") < limit), events.where(F.col("received_at") >= limit),
+                         run_location(spark, "merge_event_history_batch"))
+
+
 def current_event_state(spark: SparkSession, root: str) -> DataFrame:
     """Current rows of the versioned table (period columns hidden), written as the current table."""
     current, _ = split_current_history(event_versions(Tables(spark, root)))

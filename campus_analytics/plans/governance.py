@@ -79,7 +79,7 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     records = trail_records(Tables(spark, root).audit_log)
     location = run_location(spark, "audit_trail")
     append_by_day(records, location)
-    return spark.read.parquet(location).select(*AUDIT_TRAIL_COLUMNS)
+    return spark.read.schema(records.schema).parquet(location).select(*AUDIT_TRAIL_COLUMNS)
 
 
 def failed_login_summary(spark: SparkSession, root: str) -> DataFrame:

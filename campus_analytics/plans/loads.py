@@ -51,7 +51,7 @@ def write_outcomes(spark: SparkSession, outcomes: DataFrame, job: str, columns:
     location = run_location(spark, job)
     tagged = outcomes.withColumn("outcome", F.when(F.size("reasons") == 0, "accepted").otherwise("rejected"))
     tagged.write.partitionBy("outcome").parquet(location)
-    return spark.read.parquet(location).where(F.col("outcome") == "accepted").select(*columns)
+    return spark.read.schema(tagged.schema).parquet(location).where(F.col("outcome") == "accepted").select(*columns)
 
 
 def student_outcomes(students: DataFrame, programs: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from campus_analytics.operators.ranking import (dense_rank_by_value, group_count
 from campus_analytics.operators.relational import pivot_dynamic
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import accepted_enrollment_keys
+from campus_analytics.session import run_location
+from campus_analytics.sources.sinks import write_and_read
 
 PIVOT_PERIODS = ("24S1", "24S2", "25S1")
 
@@ -75,8 +77,9 @@ def report_course_pivot_all_terms(spark: SparkSession, root: str) -> DataFrame:
     columns however large the table grows.
     """
     t = Tables(spark, root)
-    keys = _keys(t)
-    counts = pivot_dynamic(keys, ["course_id"], "period", prefix="period_")
+    per_term = write_and_read(spark, _keys(t).groupBy("course_id", "period").agg(F.count(F.lit(1)).alias("n")),
+                              run_location(spark, "course_term_counts"))
+    counts = pivot_dynamic(per_term, ["course_id"], "period", "n", prefix="period_").fillna(0)
     renamed = counts.toDF(*[c.lower() for c in counts.columns])
     return renamed.join(t.courses.select("course_id", "course_name"), "course_id").select(
         "course_id", "course_name", *[c for c in renamed.columns if c != "course_id"]).orderBy(

@@ -55,7 +55,7 @@ def run_audit_trail(audit: DataFrame, location: str, timeout_s: float | None = N
     writer = (records.writeStream.format("parquet").option("path", f"{location}/trail")
               .partitionBy("day").outputMode("append"))
     run_until_caught_up(writer, f"{location}/_checkpoint", timeout_s)
-    return audit.sparkSession.read.parquet(f"{location}/trail").select(*AUDIT_TRAIL_COLUMNS)
+    return audit.sparkSession.read.schema(records.schema).parquet(f"{location}/trail").select(*AUDIT_TRAIL_COLUMNS)
 
 
 def stream_audit_trail(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,7 @@ def run_event_quarantine(events: DataFrame, location: str, timeout_s: float | No
         "outcome", F.when(F.size("reasons") == 0, "accepted").otherwise("rejected"))
     run_until_caught_up(write_files(outcomes, f"{location}/events", ("outcome",)), f"{location}/_checkpoint",
                         timeout_s)
-    written = events.sparkSession.read.parquet(f"{location}/events")
+    written = events.sparkSession.read.schema(outcomes.schema).parquet(f"{location}/events")
     return written.where(F.col("outcome") == "accepted").select(*EVENT_COLUMNS)
 
 

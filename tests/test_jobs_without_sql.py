@@ -85,7 +85,7 @@ def test_all_or_nothing_rejection_names_every_offender(spark):
     with pytest.raises(ChangeRejected) as err:
         update_all_or_nothing(df, contains_ci("course_name", "data"), {"credits": raise_by_percent("credits", "0.5")},
                               changes.COURSES_SPEC.rule_columns(), "course_id")
-    assert err.value.offending == [1, 3]
+    assert sorted(r["course_id"] for r in err.value.offending_rows.collect()) == [1, 3]
     assert err.value.count == 2
 
 

@@ -3,7 +3,6 @@ against counts taken from the accepted keys."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +61,7 @@ def test_pivot_dynamic_counts_and_sums(spark):
     assert rows_of(counts) == canon([(1, 2, 0, 1), (2, 0, 1, 0), (3, 0, 0, 0)])
     sums = pivot_dynamic(df, ["c"], "p", measure="n")
     assert rows_of(sums) == canon([(1, 5, None, 1), (2, None, 4, None), (3, None, None, None)])
-    with pytest.raises(ValueError):
-        pivot_values(df, "p", max_values=2)
+    assert pivot_values(df, "p") == ["24S1", "24S2", "25S1"]
 
 
 def test_extract_entity_reuses_and_numbers(spark):
