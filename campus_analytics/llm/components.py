@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         small = _to_least(large)
         after = small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-        settled = after.join(after.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty() and after.groupBy("a").count().where("count > 1").isEmpty()
+        # Settled: no node points to two others, and none that points elsewhere is pointed at.
+        ends = after.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("label")).union(after.select("b", F.lit(0), F.lit(1)))
+        settled = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("label").alias("label")).where("points > 1 OR points + label > 1").isEmpty()
         edges = after
         if settled:
             break

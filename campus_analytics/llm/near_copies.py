@@ -75,18 +75,21 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _counts(described: DataFrame) -> np.ndarray:
-    """The table of document counts: always 2**CELL_BITS numbers, whatever the input."""
+    """The table of document counts, in steps of an eighth of a power of two.
+
+    It holds 2**CELL_BITS bytes, whatever the input.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[row] = sums.get(row, 0) + np.frombuffer(zlib.decompress(cells.as_buffer()), np.uint32).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["row", "cells"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([(8 * np.log2(x + 1.0)).astype(np.uint8).tobytes() for x in sums.values()], pa.binary())], ["row", "cells"])
 
-    table = np.zeros(((1 << CELL_BITS) // ROW_CELLS, ROW_CELLS), np.uint32)
+    table = np.zeros(((1 << CELL_BITS) // ROW_CELLS, ROW_CELLS), np.uint8)
     for row, cells in described.where("row IS NOT NULL").select("row", F.col("bits").alias("cells")).repartition("row").mapInArrow(add, "row int, cells binary").toLocalIterator():
-        table[row] = np.minimum(np.frombuffer(cells, np.int64), np.iinfo(np.uint32).max)
+        table[row] = np.frombuffer(cells, np.uint8)
     return table.ravel()
 
 
