@@ -222,3 +222,17 @@ def test_pipeline_takes_empty_and_odd_tables(spark, texts):
         assert after.columns == docs.columns
         docs = spark.createDataFrame(after.collect(), docs.schema)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= docs.count()
+
+
+def test_empty_tables_give_no_rows(spark):
+    docs = documents(spark, [])
+    vectors = spark.createDataFrame([], "id long, vector array<bigint>")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    results = [
+        token_counts.count_tokens(docs, pieces={"a": -1.0}),
+        chat.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
+        impact_search.top_k(vectors, vectors),
+        url_filter.judge_urls(pages, url_filter.page_aliases(pages)),
+        language.identify_language(docs, language.learn_samples(docs, lang="source")),
+    ]
+    assert [r.count() for r in results] == [0] * 5
