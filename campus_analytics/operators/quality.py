@@ -55,13 +55,16 @@ def first_wins_unique(df: DataFrame, key: Column, order: Sequence[str]) -> DataF
 
     Adds ``_dup`` (boolean).  The earliest row by ``order`` per key wins; the
     winner per key comes from a partial aggregate, then a join marks losers.
+    Rows without a key can't lose; a hash of their order columns spreads them over the join's tasks.
     """
     keyed = df.withColumn("_ukey", key)
     winners = (keyed.where(F.col("_ukey").isNotNull()).groupBy("_ukey")
                .agg(F.min(F.struct(*order)).alias("_first")))
-    joined = keyed.join(winners, "_ukey", "left")
-    is_dup = F.col("_first").isNotNull() & ~F.struct(*order).eqNullSafe(F.col("_first"))
-    return joined.withColumn("_dup", is_dup).drop("_ukey", "_first")
+    winners = winners.withColumnRenamed("_ukey", "_wkey")
+    spread = F.coalesce(F.col("_ukey"), F.xxhash64(*order).cast("string"))
+    joined = keyed.join(winners, spread == F.col("_wkey"), "left")
+    is_dup = F.col("_ukey").isNotNull() & F.col("_first").isNotNull() & ~F.struct(*order).eqNullSafe(F.col("_first"))
+    return joined.withColumn("_dup", is_dup).drop("_ukey", "_wkey", "_first")
 
 
 def check_rules(df: DataFrame, rules: Mapping[str, Column], id_cols: Sequence[str]) -> DataFrame:

@@ -17,11 +17,12 @@ from campus_analytics.functions.text import contains_ci, text_key
 from campus_analytics.operators.changes import (ChangeRejected, apply_steps, check_restrict, delete_cascade,
                                                 delete_set_null, update_all_or_nothing, update_guarded,
                                                 update_where)
-from campus_analytics.operators.keys import assign_identity
+from campus_analytics.operators.keys import assign_sequence
 from campus_analytics.operators.relational import extract_entity
 from campus_analytics.operators.spec import TableSpec, rename_column
 from campus_analytics.plans.common import Tables
 from campus_analytics.session import run_location
+from campus_analytics.sources.sinks import write_and_read
 from campus_analytics.sources.tables import RAW_SCHEMAS
 
 COURSE_COLUMNS = ["course_id", "course_name", "credits", "course_code"]
@@ -39,7 +40,7 @@ STUDENT_CASCADES = [
 COURSE_CASCADES = [("enrollments", "course_id", "courses", "course_id")]
 
 
-def _write_report(spark: SparkSession, location: str, report: dict) -> None:
+def write_report(spark: SparkSession, location: str, report: dict) -> None:
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "report string").coalesce(1).write.text(
         f"{location}/report")
 
@@ -51,7 +52,7 @@ def guarded_credit_raise(spark: SparkSession, root: str, text: str = "Data", rat
     result = update_guarded(courses, contains_ci("course_name", text),
                             {"credits": raise_by_percent("credits", rate)}, max_rows)
     location = run_location(spark, "guarded_credit_raise")
-    _write_report(spark, location, {"matched": result.matched, "applied": result.applied, "max_rows": max_rows})
+    write_report(spark, location, {"matched": result.matched, "applied": result.applied, "max_rows": max_rows})
     if result.applied:
         result.state.write.parquet(f"{location}/courses")
         return spark.read.parquet(f"{location}/courses")
@@ -85,7 +86,7 @@ def credit_raise_all_or_nothing(spark: SparkSession, root: str, text: str = "Dat
                                       COURSES_SPEC.rule_columns(), "course_id")
     except ChangeRejected as err:
         err.offending_rows.write.parquet(f"{location}/offending")
-        _write_report(spark, location, {"applied": False, "error": f"{err}; their ids are in {location}/offending",
+        write_report(spark, location, {"applied": False, "error": f"{err}; their ids are in {location}/offending",
                                         "offending_rows": err.count})
         return courses
     state.write.parquet(f"{location}/courses")
@@ -149,23 +150,41 @@ def contact_delete_blockers(spark: SparkSession, root: str) -> DataFrame:
     return blockers
 
 
+def with_course_codes(courses: DataFrame, start: int = 1000) -> DataFrame:
+    """``courses`` with missing codes taken from the sequence, in order of the course id."""
+    high = courses.agg(F.max("course_code")).first()[0]
+    missing = courses.where(F.col("course_code").isNull()).drop("course_code")
+    assigned = assign_sequence(missing, "course_code", ["course_id"], start if high is None else high + 1)
+    return courses.where(F.col("course_code").isNotNull()).unionByName(assigned)
+
+
+def add_program_codes(spark: SparkSession, root: str, start: int = 1000) -> DataFrame:
+    """Programs with a new column of codes, taken from the sequence that course codes use.
+
+    Courses without a code take theirs first, so no code names both a course and a program. Both tables are written,
+    and the sequence's next value is recorded.
+    """
+    t = Tables(spark, root)
+    location = run_location(spark, "add_program_codes")
+    courses = write_and_read(spark, with_course_codes(t.courses, start), f"{location}/courses")
+    high = courses.agg(F.max("course_code")).first()[0]
+    first = start if high is None else high + 1
+    programs = write_and_read(spark, assign_sequence(t.programs, "program_code", ["program_id"], first), f"{location}/programs")
+    write_report(spark, location, {"sequence": "course_code", "next_value": first + programs.count()})
+    return programs.select("program_id", "program_name", "program_code", "created_at")
+
+
 def assign_course_codes(spark: SparkSession, root: str, start: int = 1000) -> DataFrame:
     """Backfill missing course codes from the shared sequence, after the highest code in use.
 
     The sequence's next value after assignment is recorded with the run.
     """
-    courses = Tables(spark, root).courses
-    high = courses.agg(F.max("course_code")).first()[0]
-    next_value = start if high is None else high + 1
-    missing = courses.where(F.col("course_code").isNull()).select("course_id")
-    assigned = assign_identity(missing, "course_code", ["course_id"], last=next_value - 1)
-    existing = courses.where(F.col("course_code").isNotNull()).select("course_id", "course_code")
-    result = existing.unionByName(assigned.select("course_id", "course_code"))
+    result = with_course_codes(Tables(spark, root).courses.select("course_id", "course_code"), start)
     location = run_location(spark, "assign_course_codes")
     result.write.parquet(f"{location}/course_codes")
     out = spark.read.parquet(f"{location}/course_codes")
     used = out.agg(F.max("course_code")).first()[0]
-    _write_report(spark, location, {"sequence": "course_code", "next_value": start if used is None else used + 1})
+    write_report(spark, location, {"sequence": "course_code", "next_value": start if used is None else used + 1})
     return out
 
 
@@ -202,6 +221,6 @@ def rename_credits_column(spark: SparkSession, root: str) -> DataFrame:
     location = run_location(spark, "rename_credits_column")
     violations = renamed.where(~F.coalesce(F.expr(spec.rules["credits_ects_range"]), F.lit(True)))
     violations.select("course_id", "credits_ects").write.parquet(f"{location}/rule_violations")
-    _write_report(spark, location, {"table": spec.name, "schema": spec.schema.simpleString(),
+    write_report(spark, location, {"table": spec.name, "schema": spec.schema.simpleString(),
                                     "rules": dict(spec.rules)})
     return renamed.select("course_id", "course_name", "credits_ects", "course_code", "created_at")

@@ -28,6 +28,7 @@ AUDIT_TRAIL_COLUMNS = ["audit_id", "event_time", "principal", "action_group", "o
 
 TARGET_SCHEMA = "academic"
 TARGET_OBJECT = "enrollments"
+CONTACT_TABLES = ("academic.students", "academic.contacts")
 
 
 def active_policy() -> Column:
@@ -92,10 +93,13 @@ def _name(c: str) -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
-def role_closure(role_members: DataFrame) -> DataFrame:
-    """Every (user_name, role_name, depth) through nested roles; names trimmed and lower-cased."""
+def role_closure(role_members: DataFrame, principals: DataFrame | None = None) -> DataFrame:
+    """Every (user_name, role_name, depth) through nested roles; names trimmed and lower-cased.
+
+    ``principals`` (one column) limits the search to the users it names.
+    """
     edges = role_members.select(_name("user_name").alias("src"), _name("role_name").alias("dst"))
-    pairs = reachable_pairs(edges)
+    pairs = reachable_pairs(edges, seeds=None if principals is None else principals.toDF("src"))
     return pairs.select(F.col("src").alias("user_name"), F.col("dst").alias("role_name"), "depth")
 
 
@@ -140,17 +144,16 @@ def select_entries(grants: DataFrame, permission: str = "SELECT") -> DataFrame:
 
 def access_decisions(requests: DataFrame, role_members: DataFrame, grants: DataFrame) -> DataFrame:
     """Decide (principal, object_key) pairs: allowed when some acting principal holds a
-    covering grant and none holds a covering deny.
+    covering grant and none holds a covering deny; ``direct`` when the principal holds such a grant itself.
 
     Requests are reduced to distinct (principal, object) pairs first, so a
     principal that reads the same object a million times costs one decision.
     """
     pairs = requests.select("principal_key", "object_key").distinct()
-    closure = role_closure(role_members).select(F.col("user_name").alias("principal_key"),
-                                                F.col("role_name").alias("actor"))
     acting = pairs.select("principal_key").distinct()
-    actors = acting.withColumn("actor", F.col("principal_key")).unionByName(
-        closure.join(acting, "principal_key", "left_semi"))
+    closure = role_closure(role_members, acting).select(F.col("user_name").alias("principal_key"),
+                                                        F.col("role_name").alias("actor"))
+    actors = acting.withColumn("actor", F.col("principal_key")).unionByName(closure)
     schema_of = F.substring_index(F.col("object_key"), ".", 1)
     cover = F.array(
         F.struct(F.lit("database").alias("scope"), F.lit("").alias("target")),
@@ -162,10 +165,26 @@ def access_decisions(requests: DataFrame, role_members: DataFrame, grants: DataF
     entries = select_entries(grants).withColumnRenamed("principal", "actor")
     hits = needed.join(entries, ["actor", "scope", "target"])
     flags = hits.groupBy("principal_key", "object_key").agg(
-        F.bool_or(F.col("action") == "GRANT").alias("_grant"), F.bool_or(F.col("action") == "DENY").alias("_deny"))
+        F.bool_or(F.col("action") == "GRANT").alias("_grant"),
+        F.bool_or((F.col("action") == "GRANT") & (F.col("actor") == F.col("principal_key"))).alias("_own"),
+        F.bool_or(F.col("action") == "DENY").alias("_deny"))
     decided = pairs.join(flags, ["principal_key", "object_key"], "left")
     return decided.select("principal_key", "object_key",
-                          (F.coalesce("_grant", F.lit(False)) & ~F.coalesce("_deny", F.lit(False))).alias("allowed"))
+                          (F.coalesce("_grant", F.lit(False)) & ~F.coalesce("_deny", F.lit(False))).alias("allowed"),
+                          F.coalesce("_own", F.lit(False)).alias("direct"))
+
+
+def contact_data_readers(spark: SparkSession, root: str) -> DataFrame:
+    """Who can read the base tables that hold contact data, and whether by a grant of their own.
+
+    Readers are meant to go through the views, so each row is a grant to question.
+    """
+    t = Tables(spark, root)
+    names = (t.role_members.select(F.explode(F.array("user_name", "role_name")).alias("name"))
+             .union(t.access_grants.select("principal")).where("name IS NOT NULL").select(_name("name").alias("principal_key")).distinct())
+    requests = names.withColumn("object_key", F.explode(F.array(*map(F.lit, CONTACT_TABLES))))
+    return access_decisions(requests, t.role_members, t.access_grants).where("allowed").select(
+        F.col("principal_key").alias("principal"), F.col("object_key").alias("object_name"), "direct")
 
 
 def audit_access_check(spark: SparkSession, root: str) -> DataFrame:

@@ -33,12 +33,17 @@ def _too_long(col: str, limit: int) -> Column:
     return utf16_length(col) > limit
 
 
-def _known(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
-    ids = parent.select(col).distinct().withColumn(flag, F.lit(True))
-    return df.join(ids, col, "left")
+def known(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
+    """Set ``flag`` on rows whose ``col`` occurs in ``parent``, and NULL on the others.
+
+    Rows without a value match nothing, so a hash of the row spreads them over the join's tasks.
+    """
+    ids = parent.select(F.col(col).alias("_id")).distinct().withColumn(flag, F.lit(True))
+    spread = F.coalesce(F.col(col), F.xxhash64(*df.columns).cast(df.schema[col].dataType))
+    return df.join(ids, spread == F.col("_id"), "left").withColumn(flag, F.when(F.col(col).isNotNull(), F.col(flag))).drop("_id")
 
 
-def _add_reason(reasons: Column, cond: Column, name: str) -> Column:
+def add_reason(reasons: Column, cond: Column, name: str) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.concat(reasons, F.array(F.lit(name)))).otherwise(reasons)
 
 
@@ -54,9 +59,9 @@ def write_outcomes(spark: SparkSession, outcomes: DataFrame, job: str, columns:
     return spark.read.schema(tagged.schema).parquet(location).where(F.col("outcome") == "accepted").select(*columns)
 
 
-def student_outcomes(students: DataFrame, programs: DataFrame, contacts: DataFrame) -> DataFrame:
-    s = _known(_known(students, programs, "program_id", "_prog"), contacts, "contact_id", "_cont")
-    reasons = reasons_of({
+def student_rules() -> dict[str, Column]:
+    """Rules on a student's own values and program (flagged ``_prog`` when known), as 'row fails' predicates."""
+    return {
         "first_name_missing": F.col("first_name").isNull(),
         "last_name_missing": F.col("last_name").isNull(),
         "age_missing": F.col("age").isNull(),
@@ -66,13 +71,17 @@ def student_outcomes(students: DataFrame, programs: DataFrame, contacts: DataFra
         "age_below_16": F.col("age") < 16,
         "age_above_255": F.col("age") > 255,
         "unknown_program": F.col("program_id").isNotNull() & F.col("_prog").isNull(),
-        "unknown_contact": F.col("contact_id").isNotNull() & F.col("_cont").isNull(),
-    })
+    }
+
+
+def student_outcomes(students: DataFrame, programs: DataFrame, contacts: DataFrame) -> DataFrame:
+    s = known(known(students, programs, "program_id", "_prog"), contacts, "contact_id", "_cont")
+    reasons = reasons_of(student_rules() | {"unknown_contact": F.col("contact_id").isNotNull() & F.col("_cont").isNull()})
     flagged = s.withColumn("reasons", reasons).drop("_prog", "_cont")
     valid = flagged.where(F.size("reasons") == 0)
     invalid = flagged.where(F.size("reasons") > 0)
     ranked = first_wins_unique(valid, text_key("email"), ["created_at", "student_id"])
-    ranked = ranked.withColumn("reasons", _add_reason(F.col("reasons"), F.col("_dup"), "duplicate_email")).drop("_dup")
+    ranked = ranked.withColumn("reasons", add_reason(F.col("reasons"), F.col("_dup"), "duplicate_email")).drop("_dup")
     out = ranked.unionByName(invalid)
     return out.withColumns({"active": F.coalesce(F.col("active"), F.lit(True)),
                             "full_name": full_name()}).select(*STUDENT_COLUMNS, "reasons")
@@ -105,7 +114,7 @@ def course_outcomes(courses: DataFrame) -> DataFrame:
                           "credits_out_of_range": ~F.col("credits").between(1, 10)})
     flagged = courses.select(*COURSE_COLUMNS, reasons.alias("reasons"))
     valid = first_wins_unique(flagged.where(F.size("reasons") == 0), text_key("course_name"), ["course_id"])
-    valid = valid.withColumn("reasons", _add_reason(F.col("reasons"), F.col("_dup"), "duplicate_name")).drop("_dup")
+    valid = valid.withColumn("reasons", add_reason(F.col("reasons"), F.col("_dup"), "duplicate_name")).drop("_dup")
     return valid.unionByName(flagged.where(F.size("reasons") > 0))
 
 
@@ -119,7 +128,7 @@ def contact_outcomes(contacts: DataFrame) -> DataFrame:
     reasons = reasons_of({"email_too_long": _too_long("email", 120), "phone_too_long": F.length("phone") > 20})
     flagged = contacts.select("contact_id", "email", "phone", reasons.alias("reasons"))
     valid = first_wins_unique(flagged.where(F.size("reasons") == 0), text_key("email"), ["contact_id"])
-    valid = valid.withColumn("reasons", _add_reason(F.col("reasons"), F.col("_dup"), "duplicate_email")).drop("_dup")
+    valid = valid.withColumn("reasons", add_reason(F.col("reasons"), F.col("_dup"), "duplicate_email")).drop("_dup")
     return valid.unionByName(flagged.where(F.size("reasons") > 0))
 
 
@@ -137,7 +146,7 @@ def language_outcomes(languages: DataFrame, students: DataFrame) -> tuple[DataFr
     """
     norm = languages.select("student_id", F.col("language").alias("raw_language"), F.col("level").alias("raw_level"),
                             F.lower(F.trim("language")).alias("language"), F.upper(F.trim("level")).alias("level"))
-    norm = _known(norm, students, "student_id", "_known")
+    norm = known(norm, students, "student_id", "_known")
     reasons = reasons_of({"unknown_student": F.col("_known").isNull(),
                           "level_missing": F.col("level").isNull(),
                           "language_too_long": F.length("language") > 40,
@@ -167,7 +176,7 @@ def load_student_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def social_outcomes(socials: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(side-table rows, rejected rows with reasons) for optional social handles."""
-    s = _known(socials, students, "student_id", "_known")
+    s = known(socials, students, "student_id", "_known")
     reasons = reasons_of({"unknown_student": F.col("_known").isNull(),
                           "twitter_too_long": F.length("twitter") > 50,
                           "instagram_too_long": F.length("instagram") > 50})

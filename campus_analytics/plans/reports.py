@@ -8,7 +8,7 @@ into a broadcast only when the measured side is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campus_analytics.functions.periods import previous_term, term_index, term_of_index
@@ -179,3 +179,25 @@ def student_term_gaps(spark: SparkSession, root: str) -> DataFrame:
         "student_id", F.explode(F.sequence(F.col("_first") + 1, F.col("_last") - 1)).alias("term"))
     missing = inside.join(terms, ["student_id", "term"], "left_anti")
     return missing.select("student_id", term_of_index("term").alias("missing_period"))
+
+
+def exam_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Per term and pair of courses, the students enrolled in both, so that exams aren't set at the same time.
+
+    Pairs are formed inside one student's courses of a term, which are few, and counted before the shuffle.
+    """
+    taken = _keys(Tables(spark, root)).groupBy("student_id", "period").agg(F.array_sort(F.collect_set("course_id")).alias("_all"))
+    firsts = taken.select("period", "_all", F.posexplode("_all").alias("_at", "course_a"))
+    pairs = firsts.select("period", "course_a", F.explode(F.expr("slice(_all, _at + 2, size(_all))")).alias("course_b"))
+    return pairs.groupBy("period", "course_a", "course_b").agg(F.count(F.lit(1)).alias("students"))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Students of each intake (first term with an accepted enrollment) still enrolled in every later term."""
+    terms = _keys(Tables(spark, root)).groupBy("student_id").agg(F.collect_set("period").alias("_terms"))
+    counts = (terms.select(F.array_min("_terms").alias("cohort"), F.explode("_terms").alias("period"))
+              .groupBy("cohort", "period").agg(F.count(F.lit(1)).alias("students")))
+    # One row per pair of terms is left here; the whole intake is enrolled in its own first term.
+    size = F.max(F.when(F.col("period") == F.col("cohort"), F.col("students"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "period", (term_index("period") - term_index("cohort")).cast("long").alias("terms_since"),
+                         "students", size.alias("cohort_students"), (F.col("students") / size).alias("retention"))

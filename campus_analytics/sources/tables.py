@@ -70,6 +70,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "catalog_objects": _schema(
         "object_id BIGINT, schema_name STRING, object_name STRING, object_type STRING, "
         "referenced_ids ARRAY<BIGINT>, created_at TIMESTAMP_NTZ"),
+    "new_student_rows": _schema(
+        "row_no BIGINT, named_columns ARRAY<STRING>, first_name STRING, last_name STRING, email STRING, "
+        "age SMALLINT, active BOOLEAN, program_id BIGINT, received_at TIMESTAMP_NTZ").add(
+        "languages", T.ArrayType(_schema("language STRING, level STRING"))),
 }
 
 

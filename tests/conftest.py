@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from campus_analytics.session import CHECKPOINT_CONF, configure
 
 TABLES = ["programs", "courses", "students", "contacts", "enrollments", "student_languages", "student_socials",
-          "app_events", "audit_log", "role_members", "access_grants", "catalog_objects"]
+          "app_events", "audit_log", "role_members", "access_grants", "catalog_objects", "new_student_rows"]
 
 
 def data_dir() -> str:
