@@ -13,6 +13,11 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _each(frame: DataFrame, *rows: tuple[str, str]) -> DataFrame:
+    """For every row, one pair ``a``, ``b`` per given pair of columns, in one pass and as many partitions as before."""
+    return frame.select(F.inline(F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in rows))))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``a`` and ``b``) with the least node that it is connected to.
 
@@ -24,10 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_dir(edges.sparkSession)
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _to_least(large)
-        after = small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        both = _each(edges, ("a", "b"), ("b", "a"))
+        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        after = _each(_to_least(large), ("b", "m"), ("a", "m")).where("a <> b").distinct().checkpoint()
         # Settled: no node points to two others, and none that points elsewhere is pointed at.
         ends = after.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("label")).union(after.select("b", F.lit(0), F.lit(1)))
         settled = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("label").alias("label")).where("points > 1 OR points + label > 1").isEmpty()
