@@ -56,15 +56,18 @@ def counted_changes(changes: DataFrame) -> DataFrame:
     return changes.join(winners, "event_id", "left_semi")
 
 
-def versions_from_changes(changes: DataFrame) -> DataFrame:
-    """Versions from counted changes (``entity_id, event_id, op, payload, changed_at``)."""
+def version_periods(changes: DataFrame) -> DataFrame:
+    """The event that opens each version and its interval, from counted changes (``entity_id, event_id, op, changed_at``)."""
     narrow = changes.select("entity_id", "changed_at", "event_id", "op")
     with_next = next_in_key(narrow, "entity_id", "changed_at", "_next")
-    opened = with_next.where(F.col("op") == "upsert").select(
+    return with_next.where(F.col("op") == "upsert").select(
         "event_id", "entity_id", F.col("changed_at").alias("valid_from"),
         F.coalesce(F.col("_next"), open_end()).alias("valid_to"))
-    payloads = changes.select("event_id", "payload")
-    return opened.join(payloads, "event_id").select(*VERSION_COLUMNS)
+
+
+def versions_from_changes(changes: DataFrame) -> DataFrame:
+    """Versions from counted changes (``entity_id, event_id, op, payload, changed_at``)."""
+    return version_periods(changes).join(changes.select("event_id", "payload"), "event_id").select(*VERSION_COLUMNS)
 
 
 def last_changes(changes: DataFrame) -> DataFrame:

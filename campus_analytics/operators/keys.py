@@ -40,8 +40,3 @@ def assign_sequence(rows: DataFrame, col: str, order: Sequence[str], next_value:
                     ) -> DataFrame:
     """Number rows from a shared counter whose next value is ``next_value``."""
     return assign_identity(rows, col, order, last=next_value - step, step=step)
-
-
-def generated_keys(inserted: DataFrame, natural_key: Sequence[str], col: str) -> DataFrame:
-    """``(natural_key, col)`` pairs handed out by an insert, for child rows to join on."""
-    return inserted.select(*natural_key, col)

@@ -19,6 +19,7 @@ from campus_analytics.functions.text import text_key, utf16_length
 from campus_analytics.operators.keys import assign_identity
 from campus_analytics.operators.ranking import pivot_counts, pivot_sum
 from campus_analytics.operators.spec import TableSpec, apply_defaults, computed_columns
+from campus_analytics.sources.tables import conform_table
 
 
 def high_water_mark(df: DataFrame, col: str) -> int:
@@ -43,9 +44,7 @@ def insert_rows(target: DataFrame, rows: DataFrame, spec: TableSpec, id_col: str
         if name in present:
             filled = filled.drop(name)
     filled = computed_columns(filled, spec)
-    conformed = filled.select(*[
-        (F.col(f.name) if f.name in filled.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in spec.schema.fields if f.name in target.columns])
+    conformed = conform_table(filled, T.StructType([f for f in spec.schema.fields if f.name in target.columns]))
     return target.unionByName(conformed, allowMissingColumns=True)
 
 

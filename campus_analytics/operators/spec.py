@@ -61,9 +61,3 @@ def rename_column(df: DataFrame, spec: TableSpec, old: str, new: str) -> tuple[D
     new_spec = replace(spec, schema=T.StructType(fields), rules=rules, defaults=defaults, computed=computed,
                        key=tuple(new if k == old else k for k in spec.key))
     return df.withColumnRenamed(old, new), new_spec
-
-
-def add_column(df: DataFrame, field_: T.StructField, fill: Column | None = None) -> DataFrame:
-    """Add a column; existing rows get NULL or the backfill expression."""
-    value = fill if fill is not None else F.lit(None)
-    return df.withColumn(field_.name, value.cast(field_.dataType))

@@ -52,9 +52,9 @@ def rule_violations(spark: SparkSession, root: str) -> DataFrame:
         F.lit("students").alias("table_name"), F.col("student_id").alias("row_id"), "rule")
     courses = check_rules(t.courses, {"credits_range": F.col("credits").between(1, 10)}, ["course_id"]).select(
         F.lit("courses").alias("table_name"), F.col("course_id").alias("row_id"), "rule")
-    events = check_rules(t.app_events.dropDuplicates(["event_id"]), {"payload_is_json": is_json("payload")},
-                         ["event_id"]).select(F.lit("app_events").alias("table_name"),
-                                              F.col("event_id").alias("row_id"), "rule")
+    # Copies of an event are identical: drop them among the few violations, not among whole payloads.
+    events = check_rules(t.app_events, {"payload_is_json": is_json("payload")}, ["event_id"]).distinct().select(
+        F.lit("app_events").alias("table_name"), F.col("event_id").alias("row_id"), "rule")
     return students.unionByName(courses).unionByName(events)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions.json import is_json, json_scalar
 from campus_analytics.operators.history import (VERSION_COLUMNS, counted_changes, last_changes,
-                                                split_current_history, state_as_of, version_rows,
-                                                versions_from_changes)
+                                                split_current_history, state_as_of, version_periods,
+                                                version_rows, versions_from_changes)
 from campus_analytics.plans.common import Tables
-from campus_analytics.plans.loads import EVENT_COLUMNS, accepted_rows, event_outcomes
+from campus_analytics.plans.loads import EVENT_COLUMNS, accepted_rows, classify_events, event_outcomes
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
 
@@ -20,37 +20,43 @@ DEFAULT_AS_OF = dt.datetime(2024, 1, 1)
 DEFAULT_BATCH_CUTOFF = dt.datetime(2025, 4, 1)
 
 
-def _events(t: Tables) -> DataFrame:
-    """One row per event id (redelivered copies are identical)."""
-    return t.app_events.dropDuplicates(["event_id"])
-
-
 def json_payload_validity(spark: SparkSession, root: str) -> DataFrame:
     """Per event: is the payload one well-formed JSON object or array (NULL for NULL)."""
-    return _events(Tables(spark, root)).select("event_id", is_json("payload").alias("is_json"))
+    flags = Tables(spark, root).app_events.select("event_id", is_json("payload").alias("is_json"))
+    return flags.dropDuplicates(["event_id"])
 
 
 def payload_fields(events: DataFrame) -> DataFrame:
+    """Fields of each event with a valid payload.
+
+    Redelivered copies of an event are identical, so the fields are read before copies are dropped: payloads
+    never enter a shuffle.
+    """
     valid = events.where(F.coalesce(is_json("payload"), F.lit(False)))
     return valid.select("event_id", json_scalar("payload", "tipo").alias("tipo"),
-                        json_scalar("payload", "origen").alias("origen"))
+                        json_scalar("payload", "origen").alias("origen")).dropDuplicates(["event_id"])
 
 
 def event_payload_fields(spark: SparkSession, root: str) -> DataFrame:
     """``tipo`` and ``origen`` scalars of each valid payload."""
-    return payload_fields(_events(Tables(spark, root)))
+    return payload_fields(Tables(spark, root).app_events)
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per (tipo, origen); NULL forms its own group."""
-    fields = payload_fields(_events(Tables(spark, root)))
+    fields = payload_fields(Tables(spark, root).app_events)
     return fields.groupBy("tipo", "origen").agg(F.count(F.lit(1)).alias("events"))
 
 
 def event_versions(t: Tables) -> DataFrame:
-    """Versions built from the accepted change log (ties at one time: largest event id)."""
-    changes = accepted_rows(event_outcomes(t.app_events), EVENT_COLUMNS)
-    return versions_from_changes(counted_changes(changes))
+    """Versions built from the accepted change log (ties at one time: largest event id).
+
+    Payloads are checked at the scan and joined back once, for the events that open a version.
+    """
+    checked = accepted_rows(classify_events(t.app_events), ["event_id", "entity_id", "op", "changed_at"])
+    periods = version_periods(counted_changes(checked.dropDuplicates(["event_id"])))
+    opened = periods.join(t.app_events.select("event_id", "payload"), "event_id")
+    return opened.dropDuplicates(["event_id"]).select(*VERSION_COLUMNS)
 
 
 def version_event_history(spark: SparkSession, root: str) -> DataFrame:

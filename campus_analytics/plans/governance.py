@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions.text import full_name
 from campus_analytics.operators.graph import reachable_pairs
+from campus_analytics.operators.relational import filter_by_table_function
 from campus_analytics.plans.common import Tables
 from campus_analytics.session import run_location
 from campus_analytics.sources.tables import publish_view
@@ -58,6 +59,15 @@ def active_student_policy(spark: SparkSession, root: str) -> DataFrame:
     return apply_row_policy(Tables(spark, root).students, active_policy())
 
 
+def students_by_policy_function(spark: SparkSession, root: str) -> DataFrame:
+    """The students that a named policy function lets through.
+
+    The policy is a SQL table function, so plain SQL over other tables can apply the same rule by its name.
+    """
+    return filter_by_table_function(spark, Tables(spark, root).students, "active_student", "flag BOOLEAN",
+                                    "SELECT 1 AS ok WHERE coalesce(flag, true)", ["active"])
+
+
 def trail_records(audit_log: DataFrame) -> DataFrame:
     """Permission changes and failed logins, one row per audit id."""
     return (audit_log.where(F.col("action_group").isin(*TRAIL_GROUPS)).dropDuplicates(["audit_id"])

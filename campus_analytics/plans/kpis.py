@@ -9,6 +9,7 @@ No refresh rescans the base table's counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from campus_analytics.operators.ranking import group_count, top_k
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import KEY, accepted_enrollment_keys
 from campus_analytics.session import run_location
-from campus_analytics.sources.sinks import write_and_read
+from campus_analytics.sources.sinks import write_and_read, write_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_AS_OF = dt.datetime(2025, 9, 1)
@@ -71,6 +72,20 @@ def kpi_current_year(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
             .agg(F.sum("total").cast("long").alias("total")))
 
 
+def refresh_stored_kpi(spark: SparkSession, stored: str, counted_keys: Sequence[str], batch: DataFrame, students: DataFrame,
+                       courses: DataFrame, kpi: str, location: str) -> DataFrame:
+    """Apply a batch of raw enrollments to the KPI table at ``stored``; the base table is not read.
+
+    ``counted_keys`` are the locations of the keys that the KPI counts already. Writes the next KPI under
+    ``location/<kpi>`` and the keys that it adds under ``location/new_keys``; the next batch passes these too.
+    """
+    counted = spark.read.parquet(*counted_keys)
+    fresh = accepted_enrollment_keys(batch, students, courses).join(counted, KEY, "left_anti")
+    added = write_and_read(spark, fresh, f"{location}/new_keys")
+    group, total = KPI_SHAPES[kpi]
+    return write_and_read(spark, refresh_counts(spark.read.parquet(stored), added, None, group, total), f"{location}/{kpi}")
+
+
 def refresh_kpi_with_batch(spark: SparkSession, root: str, kpi: str, job: str, cutoff: dt.datetime) -> DataFrame:
     """Store the KPI over rows loaded before ``cutoff``, then apply the later batch only."""
     t = Tables(spark, root)
@@ -80,11 +95,9 @@ def refresh_kpi_with_batch(spark: SparkSession, root: str, kpi: str, job: str, c
     batch = raw.where(F.col("loaded_at") >= F.lit(cutoff))
     stored_keys = write_and_read(spark, accepted_enrollment_keys(before, t.students, t.courses),
                                  f"{location}/accepted_keys")
-    stored = write_and_read(spark, kpi_from_keys(stored_keys, kpi), f"{location}/{kpi}_v0")
-    new_keys = accepted_enrollment_keys(batch, t.students, t.courses).join(stored_keys, KEY, "left_anti")
-    group, total = KPI_SHAPES[kpi]
-    refreshed = refresh_counts(stored, new_keys, None, group, total)
-    return write_and_read(spark, refreshed, f"{location}/{kpi}_v1")
+    stored = write_table(kpi_from_keys(stored_keys, kpi), f"{location}/{kpi}")
+    return refresh_stored_kpi(spark, stored, [f"{location}/accepted_keys"], batch, t.students, t.courses, kpi,
+                              f"{location}/refreshed")
 
 
 def refresh_course_counts(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -16,11 +16,15 @@ from campus_analytics.functions.text import full_name, text_key, utf16_length
 from campus_analytics.operators.quality import first_wins_unique
 from campus_analytics.operators.relational import optional_attributes
 from campus_analytics.plans.common import Tables
-from campus_analytics.plans.enrollments import enrollment_outcomes
+from campus_analytics.plans.enrollments import enrollment_outcomes, write_enrollment_load
 from campus_analytics.session import run_location
+from campus_analytics.sources.sinks import write_and_read
 
 STUDENT_COLUMNS = ["student_id", "first_name", "last_name", "email", "age", "active", "program_id", "contact_id",
                    "full_name", "created_at"]
+PROGRAM_COLUMNS = ["program_id", "program_name"]
+COURSE_COLUMNS = ["course_id", "course_name", "credits", "course_code"]
+CONTACT_COLUMNS = ["contact_id", "email", "phone"]
 EVENT_COLUMNS = ["event_id", "entity_id", "op", "payload", "changed_at", "received_at"]
 
 
@@ -51,14 +55,20 @@ def accepted_rows(outcomes: DataFrame, columns: list[str]) -> DataFrame:
     return outcomes.where(F.size("reasons") == 0).select(*columns)
 
 
-def write_outcomes(spark: SparkSession, outcomes: DataFrame, job: str, columns: list[str]) -> DataFrame:
+def write_outcomes(spark: SparkSession, outcomes: DataFrame, location: str, columns: list[str]) -> DataFrame:
     """Write accepted and rejected rows together (partition ``outcome``); return the accepted table."""
-    location = run_location(spark, job)
     tagged = outcomes.withColumn("outcome", F.when(F.size("reasons") == 0, "accepted").otherwise("rejected"))
     tagged.write.partitionBy("outcome").parquet(location)
     return spark.read.schema(tagged.schema).parquet(location).where(F.col("outcome") == "accepted").select(*columns)
 
 
+def write_parts(spark: SparkSession, parts: tuple[DataFrame, DataFrame], table: str, location: str) -> DataFrame:
+    """Write a (kept, rejected) pair as ``location/<table>`` and ``location/rejected``; return the table."""
+    kept, rejected = parts
+    rejected.write.parquet(f"{location}/rejected")
+    return write_and_read(spark, kept, f"{location}/{table}")
+
+
 def student_rules() -> dict[str, Column]:
     """Rules on a student's own values and program (flagged ``_prog`` when known), as 'row fails' predicates."""
     return {
@@ -90,8 +100,8 @@ def student_outcomes(students: DataFrame, programs: DataFrame, contacts: DataFra
 def load_students(spark: SparkSession, root: str) -> DataFrame:
     """Validated load of students: rules, unique email, known program and contact, defaults."""
     t = Tables(spark, root)
-    return write_outcomes(spark, student_outcomes(t.students, t.programs, t.contacts), "load_students",
-                          STUDENT_COLUMNS)
+    return write_outcomes(spark, student_outcomes(t.students, t.programs, t.contacts),
+                          run_location(spark, "load_students"), STUDENT_COLUMNS)
 
 
 def program_outcomes(programs: DataFrame) -> DataFrame:
@@ -103,10 +113,7 @@ def program_outcomes(programs: DataFrame) -> DataFrame:
 def load_programs(spark: SparkSession, root: str) -> DataFrame:
     """Validated load of programs with a unique (case- and trailing-space-insensitive) name."""
     t = Tables(spark, root)
-    return write_outcomes(spark, program_outcomes(t.programs), "load_programs", ["program_id", "program_name"])
-
-
-COURSE_COLUMNS = ["course_id", "course_name", "credits", "course_code"]
+    return write_outcomes(spark, program_outcomes(t.programs), run_location(spark, "load_programs"), PROGRAM_COLUMNS)
 
 
 def course_outcomes(courses: DataFrame) -> DataFrame:
@@ -121,7 +128,7 @@ def course_outcomes(courses: DataFrame) -> DataFrame:
 def load_courses(spark: SparkSession, root: str) -> DataFrame:
     """Validated load of courses: unique name, credits 1-10, name length."""
     t = Tables(spark, root)
-    return write_outcomes(spark, course_outcomes(t.courses), "load_courses", COURSE_COLUMNS)
+    return write_outcomes(spark, course_outcomes(t.courses), run_location(spark, "load_courses"), COURSE_COLUMNS)
 
 
 def contact_outcomes(contacts: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def contact_outcomes(contacts: DataFrame) -> DataFrame:
 def load_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Validated load of contacts: unique nullable email, phone length."""
     t = Tables(spark, root)
-    return write_outcomes(spark, contact_outcomes(t.contacts), "load_contacts", ["contact_id", "email", "phone"])
+    return write_outcomes(spark, contact_outcomes(t.contacts), run_location(spark, "load_contacts"), CONTACT_COLUMNS)
 
 
 def language_outcomes(languages: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,11 +174,8 @@ def language_outcomes(languages: DataFrame, students: DataFrame) -> tuple[DataFr
 def load_student_languages(spark: SparkSession, root: str) -> DataFrame:
     """Bridge table keyed by (student, language) with one consistent level."""
     t = Tables(spark, root)
-    bridge, rejected = language_outcomes(t.student_languages, t.students)
-    location = run_location(spark, "load_student_languages")
-    rejected.write.parquet(f"{location}/rejected")
-    bridge.write.parquet(f"{location}/student_languages")
-    return spark.read.parquet(f"{location}/student_languages")
+    return write_parts(spark, language_outcomes(t.student_languages, t.students), "student_languages",
+                       run_location(spark, "load_student_languages"))
 
 
 def social_outcomes(socials: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,11 +193,8 @@ def social_outcomes(socials: DataFrame, students: DataFrame) -> tuple[DataFrame,
 def social_handles_side_table(spark: SparkSession, root: str) -> DataFrame:
     """Side table of optional handles: only rows that carry one, for known students."""
     t = Tables(spark, root)
-    kept, rejected = social_outcomes(t.student_socials, t.students)
-    location = run_location(spark, "social_handles_side_table")
-    rejected.write.parquet(f"{location}/rejected")
-    kept.write.parquet(f"{location}/student_socials")
-    return spark.read.parquet(f"{location}/student_socials")
+    return write_parts(spark, social_outcomes(t.student_socials, t.students), "student_socials",
+                       run_location(spark, "social_handles_side_table"))
 
 
 def event_outcomes(events: DataFrame) -> DataFrame:
@@ -221,7 +222,24 @@ def classify_events(one: DataFrame) -> DataFrame:
 def load_app_events(spark: SparkSession, root: str) -> DataFrame:
     """Load the JSON change log: one row per event, bad rows quarantined with reasons."""
     t = Tables(spark, root)
-    return write_outcomes(spark, event_outcomes(t.app_events), "load_app_events", EVENT_COLUMNS)
+    return write_outcomes(spark, event_outcomes(t.app_events), run_location(spark, "load_app_events"), EVENT_COLUMNS)
+
+
+def load_whole_database(spark: SparkSession, root: str) -> DataFrame:
+    """Load the seven student-records tables, parents first; returns the loaded enrollments.
+
+    Each load checks its references against the parents as loaded, so a row that points to a rejected row is rejected
+    too and no written reference lacks its parent. Tables and rejected rows lie in one new location.
+    """
+    t = Tables(spark, root)
+    at = run_location(spark, "load_whole_database")
+    programs = write_outcomes(spark, program_outcomes(t.programs), f"{at}/programs", PROGRAM_COLUMNS)
+    contacts = write_outcomes(spark, contact_outcomes(t.contacts), f"{at}/contacts", CONTACT_COLUMNS)
+    courses = write_outcomes(spark, course_outcomes(t.courses), f"{at}/courses", COURSE_COLUMNS)
+    students = write_outcomes(spark, student_outcomes(t.students, programs, contacts), f"{at}/students", STUDENT_COLUMNS)
+    write_parts(spark, language_outcomes(t.student_languages, students), "accepted", f"{at}/student_languages")
+    write_parts(spark, social_outcomes(t.student_socials, students), "accepted", f"{at}/student_socials")
+    return write_enrollment_load(spark, enrollment_outcomes(t.enrollments, students, courses), f"{at}/enrollments")
 
 
 def quality_rule_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ pruning and filter pushdown reach the Parquet reader because scans are plain
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "enrollments": _schema(
         "student_id BIGINT, course_id BIGINT, period STRING, enrolled_at TIMESTAMP_NTZ, "
         "loaded_at TIMESTAMP_NTZ"),
+    "enrollment_deletions": _schema(
+        "deletion_id BIGINT, student_id BIGINT, course_id BIGINT, period STRING, deleted_at TIMESTAMP_NTZ, "
+        "received_at TIMESTAMP_NTZ"),
     "student_languages": _schema("student_id BIGINT, language STRING, level STRING"),
     "student_socials": _schema("student_id BIGINT, twitter STRING, instagram STRING"),
     "app_events": _schema(
@@ -90,23 +93,17 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def values_source(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
-                  ) -> DataFrame:
-    """A relation from literal rows (small parameter tables such as request lists)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def conform_table(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast and order columns to a declared schema; absent columns become NULL.
 
-    Uses ``try_cast`` so a value that does not fit yields NULL instead of
-    failing the job; ``operators.quality.check_types`` reports such values.
+    A value that does not fit its type fails the job, so none is lost in silence; ``operators.relational.check_types``
+    finds such values beforehand.
     """
     present = set(df.columns)
     cols: list[Column] = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

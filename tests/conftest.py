@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from campus_analytics.session import CHECKPOINT_CONF, configure
 
-TABLES = ["programs", "courses", "students", "contacts", "enrollments", "student_languages", "student_socials",
+TABLES = ["programs", "courses", "students", "contacts", "enrollments", "enrollment_deletions", "student_languages", "student_socials",
           "app_events", "audit_log", "role_members", "access_grants", "catalog_objects", "new_student_rows"]
 
 
