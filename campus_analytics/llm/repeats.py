@@ -91,7 +91,7 @@ def _find_segments(docs: DataFrame, length: int) -> DataFrame:
 def repeated_starts(columns: Iterator[np.ndarray], rows: int, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Order aligned texts column by column, from the last column to the first.
 
-    Each column holds one symbol per text, 0 where the text has none. Yields, for runs of neighbouring columns
+    Each column holds one symbol per text, 0 where the text has none; 0 equals no symbol, itself included. Yields, for runs of neighbouring columns
     at which a text starts a string of ``length`` symbols that another text has at the same column: the texts,
     and the first and last step (counted from the right) of their runs.
     """
@@ -102,7 +102,7 @@ def repeated_starts(columns: Iterator[np.ndarray], rows: int, length: int) -> It
         symbols = column[order]
         turn = np.argsort(symbols, kind="stable")
         ranked = symbols[turn]
-        same = np.flatnonzero(ranked[1:] == ranked[:-1])
+        same = np.flatnonzero((ranked[1:] == ranked[:-1]) & (ranked[1:] > 0))
         # The common prefix of two texts is the least one between them in the old order, and the new symbol.
         grown = np.zeros(rows + 1, np.int32)
         if len(same):
@@ -111,7 +111,6 @@ def repeated_starts(columns: Iterator[np.ndarray], rows: int, length: int) -> It
         order, common = order[turn], grown
         repeated = np.zeros(rows, bool)
         repeated[order] = (common[:-1] >= length) | (common[1:] >= length)
-        repeated &= column > 0
         ended = np.flatnonzero(~repeated & (since >= 0))
         if len(ended):
             yield ended, since[ended], np.full(len(ended), step - 1)

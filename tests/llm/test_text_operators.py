@@ -157,6 +157,17 @@ def test_automaton_holds_exactly_the_substrings():
             assert (state >= 0) == ("".join(map(str, code)) in whole)
 
 
+def assert_repeats_cut(spark, texts: list[str | None], length: int) -> None:
+    counts = Counter(d[k : k + length] for t in texts for d in [(t or "").encode()] for k in range(len(d) - length + 1))
+    for row in repeats.remove_repeats(documents(spark, texts), length=length).collect():
+        data = (texts[row.doc_id] or "").encode()
+        gone = np.zeros(len(data), bool)
+        for k in range(len(data) - length + 1):
+            gone[k : k + length] |= counts[data[k : k + length]] > 1
+        assert bytes(row.kept_bytes) == bytes(np.frombuffer(data, np.uint8)[~gone])
+        assert row.n_bytes == len(data) and sum(b - a for a, b in row.removed) == gone.sum()
+
+
 def test_repeated_passages_are_cut_exactly(spark):
     rng = random.Random(6)
     shared = ["".join(rng.choice("abcdé \n") for _ in range(150)) for _ in range(4)]
@@ -168,14 +179,21 @@ def test_repeated_passages_are_cut_exactly(spark):
             text += part[rng.randint(0, 60) :]
         texts.append(text)
     texts += texts[:9]
-    counts = Counter(d[k : k + 60] for t in texts for d in [(t or "").encode()] for k in range(len(d) - 59))
-    for row in repeats.remove_repeats(documents(spark, texts), length=60).collect():
-        data = (texts[row.doc_id] or "").encode()
-        gone = np.zeros(len(data), bool)
-        for k in range(len(data) - 59):
-            gone[k : k + 60] |= counts[data[k : k + 60]] > 1
-        assert bytes(row.kept_bytes) == bytes(np.frombuffer(data, np.uint8)[~gone])
-        assert row.n_bytes == len(data) and sum(b - a for a, b in row.removed) == gone.sum()
+    assert_repeats_cut(spark, texts, 60)
+
+
+def test_shared_passages_under_the_length_stay(spark):
+    rng = random.Random(11)
+
+    def letters(n: int) -> str:
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    texts = []
+    for n in (48, 60, 100, 150, 199, 200, 230):
+        ending, phrase, opening = letters(n), letters(n), letters(n)
+        for _ in range(4):
+            texts += [letters(300) + ending, letters(rng.randint(0, 250)) + phrase + letters(rng.randint(0, 250)), opening + letters(300)]
+    assert_repeats_cut(spark, texts, 200)
 
 
 @pytest.mark.parametrize(("width", "percent", "limit"), [(3, 90, 2 << 20), (2, 60, 300)])
