@@ -2,9 +2,9 @@
 
 Every unit of text (a word or token) gets a rate: how often the mix takes it. Of all rates that meet the targets and
 stay under a limit, entropy balancing takes those closest to one in relative entropy. They are exponentials of one
-multiplier per target, and Newton's method finds the multipliers from sums over all rows. Rates then become whole
-copies: inside each part of a source, long texts first, a text gets one copy more or less so that what was taken
-stays next to what the rates ask for.
+multiplier per target. Scaling and Newton's method find the multipliers from the sums of each combination of labels.
+Rates then become whole copies: inside each part of a source, long texts first, a text gets one copy more or less so
+that what was taken stays next to what the rates ask for.
 """
 
 from __future__ import annotations
@@ -58,25 +58,41 @@ def balance_rates(cells: DataFrame, targets: Mapping[str, Mapping[str | None, fl
     """Multiplier of each label, so that every label's mass, taken at the rates, meets its target.
 
     ``cells`` has a column for each key of ``targets`` and ``size``. A row's rate is the exponential of its labels'
-    multipliers, at most ``limit``. Each round sums the mass and its slope over all rows.
+    multipliers, at most ``limit``. Each round scales the labels of one column after another towards their targets,
+    which never overshoots the limit, and then takes as much of a Newton step as brings all targets closer. Raises an
+    error if a target is missed by more than a millionth and more than 1.
     """
     labels = [(c, v) for c, values in targets.items() for v in values]
     goal = np.array([targets[c][v] for c, v in labels])
     at = {label: k for k, label in enumerate(labels)}
+    masses = cells.groupBy(*targets).agg(F.sum("size").alias("size")).where("size > 0").collect()
+    own = np.array([[at[c, row[c]] for c in targets] for row in masses], np.int64).reshape(-1, len(targets))
+    size = np.array([row["size"] for row in masses], float)
+
+    def taken(multiplier: np.ndarray) -> np.ndarray:
+        rate = np.exp(np.minimum(multiplier[own].sum(axis=1), np.log(limit)))
+        return np.bincount(own.ravel(), np.repeat(size * rate, len(targets)), len(labels))
+
     multiplier = np.zeros(len(labels))
-    masses = cells.groupBy(*targets).agg(F.sum("size").alias("size")).where("size > 0")
-    step_limit = 2.0
     for _ in range(rounds):
-        rate = F.exp(sum((_lookup(c, {v: multiplier[at[c, v]] for v in values}) for c, values in targets.items()), F.lit(0.0)))
-        sums = masses.select(*targets, (F.col("size") * F.least(rate, F.lit(limit))).alias("taken"), (F.col("size") * F.when(rate < limit, rate).otherwise(0.0)).alias("slope")).collect()
-        gap, slope = goal.copy(), np.zeros((len(labels), len(labels)))
-        for row in sums:
-            own = [at[c, row[c]] for c in targets]
-            gap[own] -= row["taken"]
-            slope[np.ix_(own, own)] += row["slope"]
+        for column in own.T:
+            scaled = np.unique(column)
+            multiplier[scaled] += np.log((goal[scaled] + 1e-12) / (taken(multiplier)[scaled] + 1e-12))
+        gap = goal - taken(multiplier)
         if np.all(np.abs(gap) <= 1e-9 * np.maximum(goal, 1)):
             break
-        multiplier += np.clip(np.linalg.lstsq(slope, gap, rcond=1e-12)[0], -step_limit, step_limit)
+        exponent = multiplier[own].sum(axis=1)
+        slope = np.zeros((len(labels), len(labels)))
+        for row, mass in zip(own, np.where(exponent < np.log(limit), size * np.exp(np.minimum(exponent, np.log(limit))), 0.0)):
+            slope[np.ix_(row, row)] += mass
+        step = np.linalg.lstsq(slope, gap, rcond=1e-12)[0]
+        for share in 0.5 ** np.arange(8):
+            if np.linalg.norm(goal - taken(multiplier + share * step)) < np.linalg.norm(gap):
+                multiplier += share * step
+                break
+    missed = [label for label, x, y in zip(labels, goal, taken(multiplier)) if abs(x - y) > max(1e-6 * x, 1)]
+    if missed:
+        raise ValueError(f"targets that no rates up to {limit} meet together: {missed[:5]}")
     return {c: {v: round(float(multiplier[at[c, v]]), 9) for v in values} for c, values in targets.items()}
 
 

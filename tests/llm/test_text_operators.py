@@ -229,6 +229,32 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r[1] * r[3] for r in first if r[2] == source) - target) <= 300
 
 
+def test_mix_meets_targets_close_to_the_limit(spark):
+    ratios = {"a": 2.2, "b": 2.6, "c": 2.9, "d": 2.999, "e": 3.0, "f": 0.3, "g": 0.0}
+    docs = spark.createDataFrame([(k, s, 1 + k % 50) for k, s in enumerate(sorted(ratios) * 400)], "doc_id long, source string, size long")
+    sizes = {r.source: r.n for r in docs.groupBy("source").agg({"size": "sum"}).toDF("source", "n").collect()}
+    taken = Counter()
+    for row in mixing.mix(docs, {"source": {s: x * sizes[s] for s, x in ratios.items()}}).collect():
+        taken[row.source] += row["size"] * row["_copies"]
+    assert all(abs(taken[s] - x * sizes[s]) <= 50 for s, x in ratios.items())
+
+
+def test_rates_meet_targets_of_two_columns_or_fail(spark):
+    rng = random.Random(4)
+    cells = [(a, b, rng.randint(1, 10**6)) for a in "abcd" for b in ["x", "y", None]]
+    wanted = {(a, b): min(np.exp(m + n), 3.0) for a, m in zip("abcd", (-1.0, 0.2, 0.9, 1.05)) for b, n in (("x", 0.0), ("y", 0.4), (None, -0.8))}
+    targets = {"source": Counter(), "lang": Counter()}
+    for a, b, size in cells:
+        targets["source"][a] += size * wanted[a, b]
+        targets["lang"][b] += size * wanted[a, b]
+    frame = spark.createDataFrame(cells, "source string, lang string, size long")
+    rates = mixing.balance_rates(frame, targets, 3)
+    for a, b, _ in cells:
+        assert min(np.exp(rates["source"][a] + rates["lang"][b]), 3) == pytest.approx(wanted[a, b], rel=1e-5)
+    with pytest.raises(ValueError, match="targets"):
+        mixing.balance_rates(frame, {"source": {a: 4.0 * 10**6 for a in "abcd"}}, 3)
+
+
 @pytest.mark.parametrize("texts", [[], ODD])
 def test_pipeline_takes_empty_and_odd_tables(spark, texts):
     import corpus_pipeline
