@@ -10,6 +10,8 @@ text or in another one. Overlapping repeats count, and every string is judged on
    each round inserts one symbol per segment in front of its suffix and updates the order of the suffixes (a
    Burrows-Wheeler transform of the collection by position) and the common prefixes of neighbours. The
    columns are read one after another from a temporary file, so a task holds some 20 bytes per segment.
+4. An anchor in very many different segments is compared in smaller groups. Its strings reach far either to the left
+   or to the right of it; each segment is cut in two accordingly, and parts meet only if they agree on that side too.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from campus_analytics.sources.sinks import write_and_read
 #: Bytes of the pieces that serve as anchors.
 GRAM = 48
 
+#: Different segments with one anchor that are compared as one group.
+ANCHOR_SEGMENTS = 5_000
+
 #: The lower half of a hash gives way to its position, so the leftmost of equal pieces is the least.
 _PLACE = np.uint64((1 << 32) - 1)
 _SPANS = ArrayType(ArrayType(LongType()))
@@ -132,12 +137,12 @@ def _compare(segments_: DataFrame, length: int) -> DataFrame:
             for batch in batches:
                 if not batch.num_rows:
                     continue
-                lead = batch.column("lead").to_numpy().astype(np.int64)
+                lead, skip = (batch.column(c).to_numpy().astype(np.int64) for c in ("lead", "skip"))
                 for first, block in text_blocks(batch.column("bytes")):
                     table = np.zeros((width, len(block)), np.uint16)
                     sizes = np.diff(block.offsets)
                     text = np.repeat(np.arange(len(block)), sizes)
-                    at = np.arange(len(block.data)) - block.offsets[text] + left - lead[first + text]
+                    at = np.arange(len(block.data)) - block.offsets[text] + left + (skip - lead)[first + text]
                     table[at, text] = block.data.astype(np.uint16) + 1
                     strips.append((file.tell(), len(block)))
                     file.write(table.tobytes())
@@ -164,6 +169,23 @@ def _compare(segments_: DataFrame, length: int) -> DataFrame:
     return segments_.mapInArrow(run, "anchor long, content long, from long, to long")
 
 
+def _cut_segments(texts: DataFrame, length: int) -> DataFrame:
+    """Bytes of the ``wanted`` segments of each text, with the ``group`` in which all their repeats meet.
+
+    The segments of a ``crowded`` anchor become two parts: strings with at least half of their other bytes before the
+    anchor, and the rest, which has at least half after it. ``skip`` tells where in its segment a part starts. Parts of
+    one segment have less than ``length`` bytes in common, so they never pass for repeats of each other.
+    """
+    side = (length - GRAM + 1) // 2
+    parts = f"""CASE WHEN w.crowded THEN filter(array(
+        named_struct('skip', 0, 'n', least(w.starts, w.lead - {side - 1}), 'side', w.lead - {side}),
+        named_struct('skip', greatest(0, w.lead - {side - 1}), 'n', w.starts - greatest(0, w.lead - {side - 1}), 'side', w.lead + {GRAM})
+    ), p -> p.n > 0) ELSE array(named_struct('skip', 0, 'n', w.starts, 'side', cast(null AS int))) END"""
+    return (texts.select("_bytes", F.explode("wanted").alias("w")).select("_bytes", "w", F.explode(F.expr(parts)).alias("p"))
+            .select("w.anchor", "w.content", "w.lead", "p.skip", F.expr(f"substring(_bytes, cast(w.start + p.skip + 1 AS int), p.n + {length - 1})").alias("bytes"),
+                    F.expr(f"xxhash64(w.anchor, substring(_bytes, cast(w.start + p.side + 1 AS int), {side}))").alias("group")))
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id", length: int = 200) -> DataFrame:
     """Remove every byte that a repeated string of ``length`` bytes covers.
 
@@ -182,13 +204,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 
     variants = repeated.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_id", "_text", "start", "starts", "lead")).alias("at"))
-    mixed = variants.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("anchor")
-    places = variants.join(mixed, "anchor").select("anchor", "content", "at.*")
-    wanted = places.groupBy("_id", "_text").agg(F.collect_list(F.struct("anchor", "content", "start", "starts", "lead")).alias("wanted"))
-    cut = (keyed.join(wanted, ["_id", "_text"]).dropDuplicates(["_id", "_text"])
-           .select(F.encode("_whole", "UTF-8").alias("_bytes"), F.explode("wanted").alias("w"))
-           .select("w.anchor", "w.content", "w.lead", F.expr(f"substring(_bytes, cast(w.start + 1 AS int), w.starts + {length - 1})").alias("bytes")))
-    ranges = _compare(cut.repartition("anchor"), length).groupBy("anchor", "content").agg(F.collect_list(F.array("from", "to")).alias("ranges"))
+    mixed = variants.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"), (F.count("*") > ANCHOR_SEGMENTS).alias("crowded")).where("a <> b").select("anchor", "crowded")
+    places = variants.join(mixed, "anchor").select("anchor", "content", "at.*", "crowded")
+    wanted = places.groupBy("_id", "_text").agg(F.collect_list(F.struct("anchor", "content", "start", "starts", "lead", "crowded")).alias("wanted"))
+    texts = keyed.join(wanted, ["_id", "_text"]).dropDuplicates(["_id", "_text"]).select(F.encode("_whole", "UTF-8").alias("_bytes"), "wanted")
+    ranges = _compare(_cut_segments(texts, length).repartition("group"), length).groupBy("anchor", "content").agg(F.collect_list(F.array("from", "to")).alias("ranges"))
     whole = F.array(F.array(F.lit(0).cast("long"), F.col("at.starts").cast("long")))
     judged = (variants.join(ranges, ["anchor", "content"], "left")
               .select("anchor", "content", F.when(F.col("n") > 1, whole).otherwise(F.col("ranges")).alias("ranges")).where("ranges IS NOT NULL"))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from campus_analytics.llm import chat, impact_search, language, mixing, near_copies, packing, quality, repeats, token_counts, url_filter
 
@@ -168,7 +169,9 @@ def assert_repeats_cut(spark, texts: list[str | None], length: int) -> None:
         assert row.n_bytes == len(data) and sum(b - a for a, b in row.removed) == gone.sum()
 
 
-def test_repeated_passages_are_cut_exactly(spark):
+@pytest.mark.parametrize("crowd", [5_000, 1])
+def test_repeated_passages_are_cut_exactly(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "ANCHOR_SEGMENTS", crowd)
     rng = random.Random(6)
     shared = ["".join(rng.choice("abcdé \n") for _ in range(150)) for _ in range(4)]
     texts = [None, "", "a" * 300, "b" * 59]
@@ -182,7 +185,9 @@ def test_repeated_passages_are_cut_exactly(spark):
     assert_repeats_cut(spark, texts, 60)
 
 
-def test_shared_passages_under_the_length_stay(spark):
+@pytest.mark.parametrize("crowd", [5_000, 1])
+def test_shared_passages_under_the_length_stay(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "ANCHOR_SEGMENTS", crowd)
     rng = random.Random(11)
 
     def letters(n: int) -> str:
@@ -196,6 +201,25 @@ def test_shared_passages_under_the_length_stay(spark):
     assert_repeats_cut(spark, texts, 200)
 
 
+def test_a_common_line_is_compared_in_many_groups(spark, monkeypatch):
+    rng = random.Random(3)
+    monkeypatch.setattr(repeats, "ANCHOR_SEGMENTS", 100, raising=False)
+    line, sizes, compare = "".join(rng.choices("abcdefgh ", k=110)), [], repeats._compare
+
+    def counted(parts, length):
+        sizes.extend(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect())
+        return compare(parts, length)
+
+    monkeypatch.setattr(repeats, "_compare", counted)
+    texts = ["".join(rng.choices("abcdefgh ", k=200)) + line + "".join(rng.choices("abcdefgh ", k=200)) for _ in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_repeats_cut(spark, texts, 200)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) > 100 and max(sizes) < sum(sizes) / 3
+
+
 @pytest.mark.parametrize(("width", "percent", "limit"), [(3, 90, 2 << 20), (2, 60, 300)])
 def test_near_copies_lose_no_link(spark, monkeypatch, width, percent, limit):
     monkeypatch.setattr(near_copies, "FAMILY_SHINGLES", limit)
