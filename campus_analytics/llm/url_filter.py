@@ -40,12 +40,41 @@ def plain_form(url: Column) -> Column:
     return F.concat(F.lit("//"), host, path, F.regexp_replace(query, r"[?&]$", ""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.slice(F.split(path, "/"), 2, F.greatest(F.size(F.split(path, "/")) - 1, F.lit(0)))
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                       .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    folder = F.when(path.rlike(r"/\.\.?$") & (F.size(kept) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"), folder)).otherwise(path)
+
+
+def resolve_link(link: Column, page: Column) -> Column:
+    """The full address of a link on a page; null for an empty link and for one like ``mailto:`` that names no host."""
+    origin = F.regexp_extract(page, r"^(?s:.*?)://[^/?#]*", 0)
+    path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"^[^?#]*((?s:.*))$", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(page), r"^(?s:.*)/", 0), F.lit("")), F.lit("/"))
+    return (F.when(link == "", None)
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.contains("://"), link))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"^(?s:(.*?))://", 1), F.lit(":"), link))
+            .when(link.startswith("/"), F.concat(origin, without_dots(path), rest))
+            .when(link.startswith("?"), F.concat(F.regexp_extract(page, r"^[^?#]*", 0), link))
+            .when(link.startswith("#"), F.concat(F.regexp_extract(page, r"^[^#]*", 0), link))
+            .otherwise(F.concat(origin, without_dots(F.concat(folder, path)), rest)))
+
+
 def page_aliases(pages: DataFrame) -> DataFrame:
-    """Edges (``a``, ``b``) from each page's address to its plain form, its canonical link and its redirect."""
+    """Edges (``a``, ``b``) from each page's address to its plain form, its canonical link and its redirect.
+
+    Relative links count from the page's ``<base>``, or else from its own address.
+    """
     canonical = F.regexp_extract("html", r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract("html", r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    links = pages.select("url", canonical.alias("canonical"), redirect.alias("redirect")).where("url LIKE '%://%'")
-    targets = links.select(F.col("url").alias("a"), F.explode(F.array(plain_form(F.col("url")), "canonical", "redirect")).alias("b")).where("b <> ''")
+    base = F.regexp_extract("html", r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    links = pages.select("url", canonical.alias("canonical"), redirect.alias("redirect"), base.alias("base")).where("url LIKE '%://%'")
+    links = links.withColumn("base", F.coalesce(resolve_link(F.col("base"), F.col("url")), "url"))
+    full = [resolve_link(F.col(c), F.col("base")) for c in ("canonical", "redirect")]
+    targets = links.select(F.col("url").alias("a"), F.explode(F.array(plain_form(F.col("url")), *full)).alias("b")).where("b <> ''")
     given = targets.where("b LIKE '%://%'").select("b").distinct()
     return targets.union(given.select("b", plain_form(F.col("b"))))
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -136,6 +137,24 @@ def test_aliases_inherit_verdicts(spark):
     assert allowed[3] == allowed[0] == "allow" and allowed[2] == "block"
 
 
+def test_relative_links_count_from_their_page(spark):
+    page = "http://a.org/x/y.htm?q=1#top"
+    links = ["/about", "//b.net/z", "z?k=/../", "../z", "./", "../../..", "/u/./v/..", "?p=2", "#end", "https://c.com/../w", "mailto:x", ""]
+    rows = spark.createDataFrame([(k, link) for k, link in enumerate(links)], "k long, link string")
+    got = [r.full for r in rows.select("k", url_filter.resolve_link(F.col("link"), F.lit(page)).alias("full")).orderBy("k").collect()]
+    assert got == [*(urljoin(page, link) for link in links[:10]), None, None]
+
+
+def test_equal_relative_links_join_no_hosts(spark):
+    link = '<link rel="canonical" href="/about">'
+    rows = [("http://a.net/1", link), ("http://b.com/1", link), ("http://b.com/about", None), ("http://c.com/1", '<base href="http://a.net/"><meta http-equiv="refresh" content="0; url=about">')]
+    pages = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "page_id long, url string, html string")
+    edges = {tuple(r) for r in url_filter.page_aliases(pages).collect()}
+    assert {("http://a.net/1", "http://a.net/about"), ("http://b.com/1", "http://b.com/about"), ("http://c.com/1", "http://a.net/about")} <= edges
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.page_aliases(pages)).collect()}
+    assert got == {0: "block", 1: "allow", 2: "allow", 3: "block"}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"one": ["ka", "to", "mi", "ra"], "two": ["sch", "ein", "lu", "gen"]}
