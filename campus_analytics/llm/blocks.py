@@ -6,7 +6,7 @@ Hashes are 64 bits wide and depend on content alone, never on the process, the p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -115,12 +115,23 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def split_words[T](texts: list[bytes], known: dict[bytes, T], find: Callable[[list[bytes]], Iterable[T]], limit: int) -> list[list[bytes]]:
+_KEPT: dict[Hashable, object] = {}
+
+
+def keep[T](key: Hashable, build: Callable[[], T]) -> T:
+    """What ``build`` returns, kept by a Python worker from task to task until another key is asked for."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
+def split_words[T](texts: list[bytes], known: dict[bytes, T], find: Callable[[list[bytes]], Iterable[T]], limit: int, split_text: Callable[[bytes], list[bytes]] = bytes.split) -> list[list[bytes]]:
     """Words of each text, once ``known`` has a value for all of them.
 
     ``find`` gets the new words in ascending order. ``known`` starts anew when it would exceed ``limit`` words.
     """
-    split = [t.split() for t in texts]
+    split = [split_text(t) for t in texts]
     words = set().union(*split)
     new = sorted(words.difference(known))
     if len(known) + len(new) > limit:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from campus_analytics.llm import impact_search, language, mixing, near_copies, packing, quality, repeats, token_counts, url_filter
+from campus_analytics.llm import byte_pairs, impact_search, language, mixing, near_copies, packing, quality, repeats, token_counts, url_filter
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
 
@@ -75,3 +75,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.createDataFrame([(s, n, targets[s]) for s, n in sizes.items()], "source string, source_size long, target double")
     return (mixed.join(labels, mixed["source"].eqNullSafe(labels["source"]), "left")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_copies")).alias("taken")))
+
+
+def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-pair tokens of every document: how many, a digest of the ids, and one of the bytes that they decode to."""
+    encoded = byte_pairs.encode(_table(spark, root, "documents").select("doc_id", "text"), columns=["doc_id"], decoded=True)
+    return encoded.select("doc_id", F.expr("octet_length(ids) DIV 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
