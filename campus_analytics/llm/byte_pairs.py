@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
 
 import duckdb
 import numpy as np
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField
 
-from campus_analytics.llm.blocks import keep, map_batches, split_words, text_blocks
+from campus_analytics.llm.blocks import keep, map_batches, text_blocks
 
 #: Short forms, letters, digits and signs with a space before them, and white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -42,16 +41,16 @@ WITH RECURSIVE tokens AS (
     UNION ALL
     SELECT * FROM (
         WITH pairs AS (
-            SELECT t.word, t.part, t.pos, t.id, t.after, m.made
+            SELECT t.part, t.pos, t.id, t.after, m.made
             FROM (SELECT *, lead(id) OVER w AS following, lead(pos) OVER w AS after FROM tokens WHERE NOT done WINDOW w AS (PARTITION BY part ORDER BY pos)) t
             LEFT JOIN merges m ON m.first = t.id AND m.second = t.following),
         least AS (
             SELECT part, min(made::BIGINT << 32 | pos) AS pair, arg_min(after, made::BIGINT << 32 | pos) AS gone
             FROM pairs WHERE made IS NOT NULL GROUP BY part)
-        SELECT word, part, pos, CASE WHEN pos = pair & 4294967295 THEN made ELSE id END, pair IS NULL
+        SELECT part, pos, CASE WHEN pos = pair & 4294967295 THEN made ELSE id END, pair IS NULL
         FROM pairs LEFT JOIN least USING (part)
         WHERE gone IS NULL OR pos <> gone))
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens WHERE done GROUP BY word ORDER BY word
+SELECT pos, id FROM tokens WHERE done ORDER BY pos
 """
 
 #: All pairs that equal the least one at once, every second one where they overlap; just the leftmost one where the new
@@ -60,7 +59,7 @@ _CONTRACT_EQUAL = """
 WITH RECURSIVE tokens AS (
     SELECT *, false AS done FROM starts
     UNION ALL
-    SELECT word, part, pos, CASE WHEN here THEN made ELSE id END, least IS NULL
+    SELECT part, pos, CASE WHEN here THEN made ELSE id END, least IS NULL
     FROM (
         SELECT *, lag(here, 1, false) OVER (PARTITION BY part ORDER BY pos) AS gone
         FROM (
@@ -71,7 +70,7 @@ WITH RECURSIVE tokens AS (
                 FROM (SELECT *, lead(id) OVER w AS following, row_number() OVER w AS n FROM tokens WHERE NOT done WINDOW w AS (PARTITION BY part ORDER BY pos)) t
                 LEFT JOIN merges m ON m.first = t.id AND m.second = t.following)))
     WHERE NOT gone)
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens WHERE done GROUP BY word ORDER BY word
+SELECT pos, id FROM tokens WHERE done ORDER BY pos
 """
 
 
@@ -120,12 +119,12 @@ class Codec:
                 cut = np.ones(len(data), bool)
                 cut[1:] = ~self.joined[data[:-1], data[1:]]
                 cut[ends[:-1]] = True
-                word = np.repeat(np.arange(len(rows), dtype=np.int32), length)
-                self.database.register("starts", pa.table({"word": word, "part": np.cumsum(cut), "pos": np.arange(len(data)) - (ends - length)[word], "id": self.byte_ids[data]}))
-                ids = self.database.sql(query).to_arrow_table().column("ids").combine_chunks()
-                at, flat = ids.offsets.to_numpy() * 4, ids.values.to_numpy().astype("<i4").tobytes()
+                self.database.register("starts", pa.table({"part": np.cumsum(cut, dtype=np.int32), "pos": np.arange(len(data), dtype=np.int32), "id": self.byte_ids[data]}))
+                tokens = self.database.sql(query).to_arrow_table()
+                ids = tokens.column("id").to_numpy().astype("<i4").tobytes()
+                at = 4 * np.searchsorted(tokens.column("pos").to_numpy(), np.concatenate([[0], ends]))
                 for k, a, b in zip(rows, at.tolist(), at[1:].tolist()):
-                    out[k] = flat[a:b]
+                    out[k] = ids[a:b]
         return out
 
     def _parts(self, text: bytes) -> list[bytes]:
@@ -141,16 +140,23 @@ class Codec:
         pieces[0] = _BARE + pieces[0]
         return pieces
 
-    def learn(self, pieces: list[bytes]) -> Iterable[bytes]:
-        """Ids of new pieces, whose words are remembered too."""
-        parts = [self._parts(p[1:] if p[:1] == _BARE else b" " + p) for p in pieces]
-        new = sorted({w for words in parts for w in words}.difference(self.known))
-        self.known.update(zip(new, self.merge([w[1:] if w[:1] == _BARE else b" " + w for w in new])))
-        return (b"".join(map(self.known.__getitem__, words)) for words in parts)
+    def learn(self, pieces: set[bytes]) -> None:
+        """Remember the ids of new pieces and of the words in them."""
+        # A piece of plain letters is one word.
+        parts = {p: self._parts(p[1:] if p[:1] == _BARE else b" " + p) for p in pieces if not p.isalpha()}
+        words = list((pieces - parts.keys()).union(*parts.values()).difference(self.known))
+        self.known.update(zip(words, self.merge([w[1:] if w[:1] == _BARE else b" " + w for w in words])))
+        self.known.update((p, b"".join(map(self.known.__getitem__, own))) for p, own in parts.items())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = split_words(texts, self.known, self.learn, MAX_WORDS, self.pieces)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        """Ids of each text, as little-endian 32-bit numbers."""
+        split = [self.pieces(t) for t in texts]
+        found = [list(map(self.known.get, pieces)) for pieces in split]
+        new = {p for pieces, ids in zip(split, found) for p, i in zip(pieces, ids) if i is None}
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known.clear()
+        self.learn(new)
+        return [b"".join([self.known[p] if i is None else i for p, i in zip(pieces, ids)]) for pieces, ids in zip(split, found)]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """Bytes that each row of ids stands for."""
