@@ -109,7 +109,7 @@ class _Stretches:
         if len(block):
             (back, on), (other_back, other_on) = self.agree(block, block + second - first), self.agree(first, second)
             for distance in (first - other_back - block + back, first + other_on - block - on):
-                add(distance > 0, distance)
+                add((distance >= width) & (distance < 2 * width) & (block + distance + width <= self.end[block]), distance)
         return np.concatenate(at), np.concatenate(period)
 
 

@@ -45,6 +45,15 @@ def test_every_run_is_found(least):
         assert list(map(tuple, got.tolist())) == want
 
 
+def test_short_periods_up_to_the_last_word():
+    rng = random.Random(5)
+    for _ in range(300):
+        n, period = rng.randint(1, 60), rng.randint(1, 4)
+        words = [k % period for k in range(rng.randint(1, 60))] + [7] * rng.randint(0, 2) + [k % period for k in range(n)] + [8] * rng.randint(0, 1)
+        words += [k % period for k in range(rng.choice([n, 50]))]
+        assert list(map(tuple, find_runs(np.array(words, np.uint64), np.zeros(len(words), int), 3).tolist())) == all_runs(words, 3)
+
+
 def test_next_larger_value_in_a_range():
     rng = np.random.default_rng(1)
     values = rng.permutation(40)
