@@ -6,6 +6,7 @@ Hashes are 64 bits wide and depend on content alone, never on the process, the p
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
 
@@ -100,6 +101,14 @@ class TextBlock:
         return starts, np.flatnonzero(inside & ~after) + 1, self.rows_of(starts)
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system: a Python worker outlives its tasks, and would hold it while idle."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, TextBlock]]:
     """Cut a column of texts into blocks; yields each block's first row. A null counts as an empty text."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -113,6 +122,7 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, TextBlock(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    _return_memory()
 
 
 _KEPT: dict[Hashable, object] = {}

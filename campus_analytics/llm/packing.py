@@ -23,7 +23,7 @@ from campus_analytics.llm.blocks import split_words, text_blocks
 
 #: Tokens packed together; a longer text makes a group of its own.
 GROUP_TOKENS = 1 << 21
-#: Distinct words whose ids a Python worker remembers.
+#: Distinct words whose ids a task remembers.
 MAX_WORDS = 800_000
 #: Attention cost of n tokens of one text: n + n * n / QUADRATIC_FROM.
 QUADRATIC_FROM = 2048
@@ -173,5 +173,7 @@ def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", size: int
                     yield from packed()
         if tokens:
             yield from packed()
+        # The words of a whole task take over 100 MB, which other stages need.
+        words.known.clear()
 
     return docs.select(id_col, text).mapInArrow(run, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
