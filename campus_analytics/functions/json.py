@@ -11,8 +11,6 @@ Both succeed only for exactly one value.  Repeated keys must be allowed
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +18,8 @@ from campus_analytics.functions.text import ColumnOrName, _c
 
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# What stands before the next number outside strings, whole strings included, and that number.
+_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_json(c: ColumnOrName) -> Column:
@@ -42,9 +42,7 @@ def json_scalar(c: ColumnOrName, key: str) -> Column:
     text = _c(c)
     value = F.from_json(text, "map<string,string>")[key]
     kind = F.schema_of_variant(F.from_json(text, "map<string,variant>")[key])
-    # The parser rewrites numbers; of the numbers written after the key's name, take the first of equal value.
-    pattern = rf'"{re.escape(key)}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
-    written = F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda x: x.try_cast("double") == value.try_cast("double"))
-    number = F.coalesce(F.try_element_at(written, F.lit(1)), value)
+    # The parser rewrites numbers, but not the same numbers in quotes.
+    number = F.from_json(F.regexp_replace(text, _NUMBER, '$1"$2"'), "map<string,string>")[key]
     is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     return F.when(~F.coalesce(kind.rlike("^(OBJECT|ARRAY|VOID)"), F.lit(True)), F.when(is_number, number).otherwise(value))

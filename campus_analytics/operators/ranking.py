@@ -33,14 +33,13 @@ def lag_default(df: DataFrame, keys: Sequence[str], order: str, col: str, out: s
 
 
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Every row whose ``col`` equals its group's maximum (ties all kept).
+    """Every row whose ``col`` equals its group's maximum (ties all kept); rows with a NULL value drop out.
 
-    The group maximum is a partial aggregate and the rows are matched with an
-    equi-join, instead of sorting each whole group in a window.
+    Spark turns ``rank = 1`` into a group limit, so each task drops a group's lower rows before the shuffle, and the
+    rows are read once.
     """
-    # max ignores NULLs and the equi-join never matches a NULL, so rows with NULL values drop out.
-    tops = df.groupBy(*keys).agg(F.max(col).alias(col))
-    return df.join(tops, [*keys, col], "inner")
+    top = Window.partitionBy(*keys).orderBy(F.desc(col))
+    return df.where(F.col(col).isNotNull()).withColumn("_rank", F.rank().over(top)).where("_rank = 1").drop("_rank")
 
 
 def group_count(df: DataFrame, keys: Sequence[str], out: str = "total") -> DataFrame:

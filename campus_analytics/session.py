@@ -64,9 +64,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="campus-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
+    # The setting itself can't be changed in a running session.
     sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_location(spark: SparkSession, job: str) -> str:

@@ -29,13 +29,17 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return spark.read.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> str:
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, bloom: Sequence[str] = ()) -> str:
     """Write a copy range-partitioned and sorted on ``keys``.
 
     Each file then covers a narrow key range and its row groups carry tight
     min/max statistics, so a lookup on a key prefix skips most of the data.
+    Columns in ``bloom`` also get Parquet bloom filters, which skip row groups
+    that span a looked-up value without holding it.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    clustered = df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys)
-    clustered.write.mode("errorifexists").parquet(path)
+    writer = df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    for column in bloom:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(path)
     return path

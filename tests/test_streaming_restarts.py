@@ -18,6 +18,7 @@ from campus_analytics.session import run_location
 from campus_analytics.streaming import audit as stream_audit
 from campus_analytics.streaming import enrollments as stream_enrollments
 from campus_analytics.streaming import events as stream_events
+from campus_analytics.streaming import withdrawals as stream_withdrawals
 from campus_analytics.streaming.state import stream_table
 from conftest import assert_same_rows, canon, duck_rows
 
@@ -124,3 +125,24 @@ def test_failed_login_windows_resume_in_arrival_order(spark, root):
     got = resume_in_two_runs(spark, root, "audit_log", ["logged_at", "audit_id"], run)
     cols, rows = duck_rows(root, reference_sql("failed_login_windows"))
     assert_same_rows(got, cols, rows)
+
+
+def test_course_counts_after_withdrawals_resume(spark, root):
+    """Withdrawals arrive before, between and after the enrollments that they concern, some of them twice."""
+    t = Tables(spark, root)
+    landing, rows = land_parts(root, "enrollments", ["loaded_at"])
+    _, removals = land_parts(root, "enrollment_deletions", ["received_at"])
+    location, stamp = run_location(spark, "restart_withdrawals"), time.time() - 1000
+
+    def run():
+        streams = (stream_table(spark, landing, name, f"{name}-*.parquet", max_files_per_trigger=1) for name in ("enrollments", "enrollment_deletions"))
+        return stream_withdrawals.run_course_counts(*streams, t.students, t.courses, location)
+
+    for k, path in enumerate([removals[2], rows[1], removals[0], rows[0]]):
+        arrive(landing, path, stamp + k)
+    run()
+    again = removals[0].replace("-0.parquet", "-9.parquet")
+    os.link(removals[0], again)
+    for k, path in enumerate([rows[2], removals[1], again], 10):
+        arrive(landing, path, stamp + k)
+    assert_same_rows(run(), *duck_rows(root, reference_sql("course_counts_after_withdrawals")))
