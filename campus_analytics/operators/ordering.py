@@ -19,18 +19,26 @@ from pyspark.sql import functions as F
 from campus_analytics.session import shared_dir
 
 
+#: Rows that one range may hold on average before more ranges are made.
+ROWS_PER_RANGE = 2_000_000
+
+
+def range_count(df: DataFrame) -> int:
+    """Ranges for ordered work on ``df``: the session's shuffle partitions, and more as the rows grow."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_RANGE))
+
+
 def range_bucketed(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``df`` with ``_bucket``: the number of a contiguous, balanced range of ``cols``.
 
     Range partitioning cuts even a key that holds a third of all rows into
-    ranges of about rows/partitions each, and bucket numbers increase along
+    ranges of about rows/partitions each (``range_count`` by default), and bucket numbers increase along
     ``cols``.  Range bounds come from sampling, so the bucketed rows are
     checkpointed to the shared folder: every consumer, and any stage
     recomputed after an executor loss, sees the same buckets.
     """
     shared_dir(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    return df.repartitionByRange(partitions or range_count(df), *cols).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
 def prior_max(df: DataFrame, value: str, order: Sequence[str], out: str, bucket: Column,

@@ -58,8 +58,8 @@ def kpi_period_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return _materialize(spark, Tables(spark, root), "period_occupancy", "kpi_period_occupancy")
 
 
-def kpi_current_year(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Enrollments per course in the calendar year of ``as_of``.
+def kpi_current_year(spark: SparkSession, root: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+    """Enrollments per course in the calendar year of ``as_of``; ``None`` means now, by the session's clock.
 
     The stored counts are per (course, period) and carry no clock; the year
     filter is applied when the KPI is read.
@@ -67,7 +67,7 @@ def kpi_current_year(spark: SparkSession, root: str, as_of: dt.datetime = DEFAUL
     t = Tables(spark, root)
     by_term = group_count(accepted_enrollment_keys(t.enrollments, t.students, t.courses),
                           ["course_id", "period"], "total")
-    year = F.year(F.lit(as_of).cast("timestamp_ntz"))
+    year = F.year(F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz"))
     return (by_term.where(period_year("period") == year).groupBy("course_id")
             .agg(F.sum("total").cast("long").alias("total")))
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campus_analytics.operators.ordering import range_count
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
                 ) -> str:
@@ -37,8 +39,7 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: i
     Columns in ``bloom`` also get Parquet bloom filters, which skip row groups
     that span a looked-up value without holding it.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    writer = df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    writer = df.repartitionByRange(partitions or range_count(df), *keys).sortWithinPartitions(*keys).write.mode("errorifexists")
     for column in bloom:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(path)

@@ -77,6 +77,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         "row_no BIGINT, named_columns ARRAY<STRING>, first_name STRING, last_name STRING, email STRING, "
         "age SMALLINT, active BOOLEAN, program_id BIGINT, received_at TIMESTAMP_NTZ").add(
         "languages", T.ArrayType(_schema("language STRING, level STRING"))),
+    "program_records": _schema(
+        "record_id BIGINT, student_id BIGINT, program_id BIGINT, program_name STRING, faculty STRING, "
+        "recorded_at TIMESTAMP_NTZ"),
 }
 
 

@@ -38,7 +38,8 @@ def enrollment_load_batch(tables: BatchTables, students: DataFrame, courses: Dat
     """The ``foreachBatch`` function of the streaming load."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        flagged = classify_enrollments(batch, students, courses)
+        # Three results come from the checked rows; they are checked once.
+        flagged = classify_enrollments(batch, students, courses).persist()
         invalid = flagged.where(F.size("reasons") > 0).select(*COLUMNS, "reasons")
         valid = flagged.where(F.size("reasons") == 0).select(
             "student_id", "course_id", "period_norm", "period", "enrolled_at", "loaded_at")
@@ -59,6 +60,7 @@ def enrollment_load_batch(tables: BatchTables, students: DataFrame, courses: Dat
                     .unionByName(invalid))
         tables.write(accepted, "accepted", batch_id, partition_by=("period",))
         tables.write(rejected, "quarantine", batch_id)
+        flagged.unpersist()
 
     return process
 

@@ -1,14 +1,16 @@
-"""Lookups that read little, numbers in JSON as written, one scan of enrollments, and sessions without a shared folder."""
+"""Lookups that read little, numbers in JSON as written, plans that grow with the data, and sessions without a shared folder."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 import subprocess
 import sys
 
 from campus_analytics.functions.json import json_scalar
-from campus_analytics.plans import lookups, reports
+from campus_analytics.operators import ordering
+from campus_analytics.plans import kpis, lookups, reports
 from conftest import dataset
 
 
@@ -49,3 +51,18 @@ def test_jobs_write_without_a_configured_folder(tmp_path):
             "    assert write_and_read(spark, spark.range(3), run_location(spark, 'job')).checkpoint().count() == 3\n")
     env = {k: v for k, v in os.environ.items() if k != "PYSPARK_SUBMIT_ARGS"} | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
     subprocess.run([sys.executable, "-c", code], env=env, check=True, timeout=200)
+
+
+def test_more_rows_get_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)
+    buckets = [ordering.range_bucketed(spark.range(n), ["id"]).select("_bucket").distinct().count() for n in (100, 1000)]
+    assert buckets[0] <= 8 < buckets[1]
+
+
+def test_the_current_year_can_come_from_the_clock(spark, tmp_path):
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    terms = [f"{(now.year - back) % 100:02d}S1" for back in (0, 1)]
+    spark.createDataFrame([(1, 7, t, now, now) for t in terms], "student_id long, course_id long, period string, enrolled_at timestamp_ntz, loaded_at timestamp_ntz").write.parquet(f"{tmp_path}/enrollments.parquet")
+    spark.sql("SELECT 1L AS student_id").write.parquet(f"{tmp_path}/students.parquet")
+    spark.sql("SELECT 7L AS course_id").write.parquet(f"{tmp_path}/courses.parquet")
+    assert [r[1] for r in kpis.kpi_current_year(spark, str(tmp_path), as_of=None).collect()] == [1]
