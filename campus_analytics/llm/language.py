@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from campus_analytics.llm.blocks import map_batches, text_blocks
+from campus_analytics.llm.blocks import TextBlock, map_batches, text_blocks
 
 #: A language's sample: this many texts at most, each cut to this many characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 64, 600
@@ -128,6 +128,16 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
 
+def _readable(block: TextBlock) -> TextBlock:
+    """The same texts, with a replacement character for bytes that are not UTF-8."""
+    try:
+        block.data.tobytes().decode()
+        return block
+    except UnicodeDecodeError:
+        texts = [t.decode(errors="replace").encode() for t in block.texts()]
+        return TextBlock(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+
+
 def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "text", columns: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row.
 
@@ -141,7 +151,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "tex
     def step(batch: pa.RecordBatch) -> dict[str, list | np.ndarray]:
         names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
         for first, block in text_blocks(batch.column(text)) if known else ():
-            parser = _parser(known)
+            parser, block = _parser(known), _readable(block)
             chars = np.frombuffer(block.data.tobytes().decode().encode("utf-32-le"), np.uint32)
             begins = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])[block.offsets]
             lettered = np.concatenate([[0], np.cumsum(_letters()[chars])])[begins]

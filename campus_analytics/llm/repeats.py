@@ -207,7 +207,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     mixed = variants.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"), (F.count("*") > ANCHOR_SEGMENTS).alias("crowded")).where("a <> b").select("anchor", "crowded")
     places = variants.join(mixed, "anchor").select("anchor", "content", "at.*", "crowded")
     wanted = places.groupBy("_id", "_text").agg(F.collect_list(F.struct("anchor", "content", "start", "starts", "lead", "crowded")).alias("wanted"))
-    texts = keyed.join(wanted, ["_id", "_text"]).dropDuplicates(["_id", "_text"]).select(F.encode("_whole", "UTF-8").alias("_bytes"), "wanted")
+    texts = keyed.join(wanted, ["_id", "_text"]).dropDuplicates(["_id", "_text"]).select(F.col("_whole").cast("binary").alias("_bytes"), "wanted")
     ranges = _compare(_cut_segments(texts, length).repartition("group"), length).groupBy("anchor", "content").agg(F.collect_list(F.array("from", "to")).alias("ranges"))
     whole = F.array(F.array(F.lit(0).cast("long"), F.col("at.starts").cast("long")))
     judged = (variants.join(ranges, ["anchor", "content"], "left")
@@ -223,7 +223,7 @@ def _without_spans(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
     def step(batch: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {"kept_bytes": [], "n_bytes": [], "removed": []}
         for value, spans in zip(batch.column(text), batch.column("_spans")):
-            data = value.as_py().encode() if value.is_valid else b""
+            data = value.as_buffer().to_pybytes() if value.is_valid else b""
             merged: list[list[int]] = []
             for a, b in sorted(spans.as_py() or []):
                 if merged and a <= merged[-1][1]:

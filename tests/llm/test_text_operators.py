@@ -323,3 +323,14 @@ def test_empty_tables_give_no_rows(spark):
         language.identify_language(docs, language.learn_samples(docs, lang="source")),
     ]
     assert [r.count() for r in results] == [0] * 5
+
+
+def test_bytes_that_are_no_text(spark):
+    """Made-up rows: two texts share 60 bytes, broken characters among them."""
+    shared = b"\xff\xc3 ein lu gen" + b"".join(b"%02d" % k for k in range(24))
+    texts = [b"a" + shared + b"x", b"b" + shared + b"\xe2", b"\xff\xfe"]
+    docs = spark.createDataFrame([(k, bytearray(t)) for k, t in enumerate(texts)], "doc_id long, raw binary").select("doc_id", F.expr("CAST(raw AS STRING)").alias("text"))
+    left = {r.doc_id: bytes(r.kept_bytes) for r in repeats.remove_repeats(docs, length=60).select("doc_id", "kept_bytes").collect()}
+    assert left == {0: b"ax", 1: b"b\xe2", 2: b"\xff\xfe"}
+    found = language.identify_language(docs, {"one": "ka to mi ra", "two": "schein lu gen"}, columns=["doc_id"]).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "two", 1: "two", 2: "und"}
