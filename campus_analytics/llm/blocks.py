@@ -136,6 +136,11 @@ def keep[T](key: Hashable, build: Callable[[], T]) -> T:
     return _KEPT[key]
 
 
+def forget() -> None:
+    """Drop what ``keep`` holds; tasks that need much memory call this first."""
+    _KEPT.clear()
+
+
 def split_words[T](texts: list[bytes], known: dict[bytes, T], find: Callable[[list[bytes]], Iterable[T]], limit: int) -> list[list[bytes]]:
     """Words of each text, once ``known`` has a value for all of them.
 

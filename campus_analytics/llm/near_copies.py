@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from campus_analytics.llm.blocks import mix, text_blocks
+from campus_analytics.llm.blocks import forget, mix, text_blocks
 from campus_analytics.llm.components import connected_components
 from campus_analytics.llm.shingles import shingle_sets
 from campus_analytics.session import run_location
@@ -58,6 +58,7 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
     """A row per text with its set's name, size and bitmap; and each task's document counts, a row for many cells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         cells = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
             ids = batch.column(0)

@@ -12,18 +12,17 @@ import heapq
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from campus_analytics.llm.blocks import split_words, text_blocks
+from campus_analytics.llm.blocks import keep, split_words, text_blocks
 
 #: Tokens packed together; a longer text makes a group of its own.
 GROUP_TOKENS = 1 << 21
-#: Distinct words whose ids a task remembers.
+#: Distinct words whose ids a Python worker remembers.
 MAX_WORDS = 800_000
 #: Attention cost of n tokens of one text: n + n * n / QUADRATIC_FROM.
 QUADRATIC_FROM = 2048
@@ -75,10 +74,8 @@ class WordTokenizer:
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(path: str, end_id: int) -> WordTokenizer:
-    """Kept by the Python worker from task to task."""
-    return WordTokenizer(path, end_id)
+    return keep((__name__, path, end_id), lambda: WordTokenizer(path, end_id))
 
 
 def balance(lengths: list[int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -173,7 +170,5 @@ def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", size: int
                     yield from packed()
         if tokens:
             yield from packed()
-        # The words of a whole task take over 100 MB, which other stages need.
-        words.known.clear()
 
     return docs.select(id_col, text).mapInArrow(run, f"`{id_col}` {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
