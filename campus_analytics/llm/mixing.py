@@ -2,7 +2,7 @@
 
 Every unit of text (a word or token) gets a rate: how often the mix takes it. Of all rates that meet the targets and
 stay under a limit, entropy balancing takes those closest to one in relative entropy. They are exponentials of one
-multiplier per target. Scaling and Newton's method find the multipliers from the sums of each combination of labels.
+multiplier per target. Newton's method finds the multipliers; Spark sums the gradient and curvature in every round.
 Rates then become whole copies: inside each part of a source, long texts first, a text gets one copy more or less so
 that what was taken stays next to what the rates ask for.
 """
@@ -22,6 +22,8 @@ from campus_analytics.sources.sinks import write_and_read
 
 #: Rows of a source whose copies are settled one after another.
 PART_ROWS = 20_000
+#: Multiplier of a label of which nothing is wanted.
+NOTHING = -60.0
 
 
 def count_words(docs: DataFrame, text: str = "text", name: str = "size", columns: list[str] | None = None) -> DataFrame:
@@ -54,43 +56,100 @@ def weighted_targets(sizes: Mapping[str | None, int], weights: Sequence[float],
     return {s: out[s] for s in order}
 
 
-def balance_rates(cells: DataFrame, targets: Mapping[str, Mapping[str | None, float]], limit: float, rounds: int = 50) -> dict[str, dict[str | None, float]]:
+def _total(value: Column) -> Column:
+    """A sum that does not depend on the order of the rows, so that reruns agree."""
+    return F.sum(value.cast("decimal(38,6)")).cast("double")
+
+
+def newton_step(rows: np.ndarray, columns: np.ndarray, curvature: np.ndarray, gap: np.ndarray) -> np.ndarray:
+    """Solve ``curvature * step = gap`` by conjugate gradients; the symmetric matrix is given by its entries.
+
+    Labels without curvature stay where they are.
+    """
+    diagonal = np.bincount(rows[rows == columns], curvature[rows == columns], len(gap))
+    scale = np.where(diagonal > 0, 1 / np.sqrt(np.where(diagonal > 0, diagonal, 1)), 0.0)
+    entries = curvature * scale[rows] * scale[columns]
+    step, left = np.zeros(len(gap)), gap * scale
+    along, start = left, left @ left
+    for _ in range(2 * len(gap)):
+        if left @ left <= 1e-24 * start:
+            break
+        bent = np.bincount(rows, entries * along[columns], len(gap))
+        if along @ bent <= 1e-14 * (along @ along):
+            break
+        share, before = (left @ left) / (along @ bent), left @ left
+        step, left = step + share * along, left - share * bent
+        along = left + (left @ left) / before * along
+    return step * scale
+
+
+def balance_rates(cells: DataFrame, targets: Mapping[str, Mapping[str | None, float]], limit: float, rounds: int = 60) -> dict[str, dict[str | None, float]]:
     """Multiplier of each label, so that every label's mass, taken at the rates, meets its target.
 
-    ``cells`` has a column for each key of ``targets`` and ``size``. A row's rate is the exponential of its labels'
-    multipliers, at most ``limit``. Each round scales the labels of one column after another towards their targets,
-    which never overshoots the limit, and then takes as much of a Newton step as brings all targets closer. Raises an
-    error if a target is missed by more than a millionth and more than 1.
+    ``cells`` has a string column for each key of ``targets`` and ``size``. A row's rate is the exponential of its
+    labels' multipliers, at most ``limit``. The multipliers minimise a convex dual function. Each Newton round sums its
+    gradient and curvature over the cells in Spark; only sums per label, and per pair of labels that meet in a cell,
+    reach the driver. A second pass finds how far to go along the step. Raises an error if a target is missed by more
+    than a millionth and more than 1.
     """
     labels = [(c, v) for c, values in targets.items() for v in values]
-    goal = np.array([targets[c][v] for c, v in labels])
+    goal = np.array([targets[c][v] for c, v in labels], float)
     at = {label: k for k, label in enumerate(labels)}
-    masses = cells.groupBy(*targets).agg(F.sum("size").alias("size")).where("size > 0").collect()
-    own = np.array([[at[c, row[c]] for c in targets] for row in masses], np.int64).reshape(-1, len(targets))
-    size = np.array([row["size"] for row in masses], float)
-
-    def taken(multiplier: np.ndarray) -> np.ndarray:
-        rate = np.exp(np.minimum(multiplier[own].sum(axis=1), np.log(limit)))
-        return np.bincount(own.ravel(), np.repeat(size * rate, len(targets)), len(labels))
-
-    multiplier = np.zeros(len(labels))
+    top = float(np.log(limit))
+    spark = cells.sparkSession
+    masses = cells.where("size > 0").groupBy(*targets).agg(F.sum("size").alias("size"))
+    masses = write_and_read(spark, masses, run_location(spark, "mixing_cells"))
+
+    def summed(values: np.ndarray) -> Column:
+        return sum((_lookup(c, {v: values[at[c, v]] for v in targets[c]}) for c in targets), F.lit(0.0))
+
+    def mass(exponent: Column) -> Column:
+        return F.col("size") * F.exp(F.least(exponent, F.lit(top)))
+
+    pairs = F.explode(F.array(*(F.struct(F.lit(a).alias("a"), F.col(a).alias("va"), F.lit(b).alias("b"), F.col(b).alias("vb"))
+                                for a in targets for b in targets)))
+
+    def sums(values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Taken mass and excess over the limit of each label, and the entries of the curvature."""
+        cell = masses.withColumn("_over", summed(values) - top)
+        cell = cell.select(mass(F.col("_over") + top).alias("_mass"), "_over", pairs.alias("_p"))
+        bent = F.when(F.col("_over") <= 1e-9, F.col("_mass")).otherwise(0.0)
+        found = cell.groupBy("_p").agg(_total(F.col("_mass")).alias("taken"), _total(bent).alias("bent"), F.min("_over").alias("over")).collect()
+        found.sort(key=lambda r: (at[r["_p"].a, r["_p"].va], at[r["_p"].b, r["_p"].vb]))
+        rows, columns = (np.array([at[r["_p"][c], r["_p"]["v" + c]] for r in found], np.int64) for c in "ab")
+        taken, over = np.zeros(len(labels)), np.zeros(len(labels))
+        own = rows == columns
+        taken[rows[own]] = np.array([r["taken"] for r in found], float)[own]
+        over[rows[own]] = np.array([r["over"] for r in found], float)[own]
+        return taken, over, rows, columns, np.array([r["bent"] for r in found], float)
+
+    shares = 2.0 ** np.arange(2, -13, -1)
+    multiplier = np.where(goal > 0, 0.0, NOTHING)
     for _ in range(rounds):
-        for column in own.T:
-            scaled = np.unique(column)
-            multiplier[scaled] += np.log((goal[scaled] + 1e-12) / (taken(multiplier)[scaled] + 1e-12))
-        gap = goal - taken(multiplier)
-        if np.all(np.abs(gap) <= 1e-9 * np.maximum(goal, 1)):
+        taken, over, rows, columns, curvature = sums(multiplier)
+        gap = np.where(goal > 0, goal - taken, 0.0)
+        # A label whose every cell is at the limit can't take more.
+        missed = [x for x, wants, room, most in zip(labels, gap, over, goal) if room > 1e-9 and wants > max(1e-6 * most, 1)]
+        if missed or np.all(np.abs(gap) <= np.maximum(1e-8 * goal, 1e-4)):
+            break
+        # Beyond the limit the dual has no curvature. A label that takes too much there returns to the limit first,
+        # which changes no rate; one column at a time, since columns share cells.
+        idle = (over > 1e-9) & (gap < 0)
+        if idle.any():
+            column = labels[int(np.argmax(idle))][0]
+            multiplier -= np.where(idle & np.array([c == column for c, _ in labels]), over, 0.0)
+            continue
+        step = newton_step(rows, columns, curvature, gap)
+        length = np.abs(step).max()
+        if length < 1e-12:
             break
-        exponent = multiplier[own].sum(axis=1)
-        slope = np.zeros((len(labels), len(labels)))
-        for row, mass in zip(own, np.where(exponent < np.log(limit), size * np.exp(np.minimum(exponent, np.log(limit))), 0.0)):
-            slope[np.ix_(row, row)] += mass
-        step = np.linalg.lstsq(slope, gap, rcond=1e-12)[0]
-        for share in 0.5 ** np.arange(8):
-            if np.linalg.norm(goal - taken(multiplier + share * step)) < np.linalg.norm(gap):
-                multiplier += share * step
-                break
-    missed = [label for label, x, y in zip(labels, goal, taken(multiplier)) if abs(x - y) > max(1e-6 * x, 1)]
+        unit = step / length
+        # The dual's slope along the step grows with the share taken; the best share has the slope closest to 0.
+        ahead, along = summed(multiplier), summed(unit)
+        slopes = masses.select("size", ahead.alias("_ahead"), along.alias("_along")).agg(
+            *(_total(mass(F.col("_ahead") + float(s * length) * F.col("_along")) * F.col("_along")) for s in shares)).first()
+        multiplier += shares[np.argmin(np.abs(np.array(slopes, float) - goal @ unit))] * step
+    missed = missed or [label for label, x, y in zip(labels, goal, taken) if abs(x - y) > max(1e-6 * x, 1)]
     if missed:
         raise ValueError(f"targets that no rates up to {limit} meet together: {missed[:5]}")
     return {c: {v: round(float(multiplier[at[c, v]]), 9) for v in values} for c, values in targets.items()}

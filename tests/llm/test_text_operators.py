@@ -298,6 +298,27 @@ def test_rates_meet_targets_of_two_columns_or_fail(spark):
         mixing.balance_rates(frame, {"source": {a: 4.0 * 10**6 for a in "abcd"}}, 3)
 
 
+def test_rates_come_from_newton_steps(spark, monkeypatch):
+    cells = spark.createDataFrame([("a", 100_000), ("b", 5_000), (None, 70_000)], "source string, size long")
+    targets = {"source": {"a": 2_000.0, "b": 14_500.0, None: 70_700.0}}
+    rates = mixing.balance_rates(cells, targets, 3)["source"]
+    assert [np.exp(rates[s]) for s in ("a", "b", None)] == pytest.approx([0.02, 2.9, 1.01], rel=1e-6)
+    monkeypatch.setattr(mixing, "newton_step", lambda rows, columns, curvature, gap: 0 * gap)
+    with pytest.raises(ValueError, match="targets"):
+        mixing.balance_rates(cells, targets, 3)
+
+
+def test_newton_step_solves_sparse_systems():
+    rng = np.random.default_rng(5)
+    factor = rng.normal(size=(8, 8))
+    matrix = factor @ factor.T + np.eye(8)
+    matrix[7], matrix[:, 7] = 0, 0
+    rows, columns = np.nonzero(matrix)
+    right = rng.normal(size=8)
+    step = mixing.newton_step(rows, columns, matrix[rows, columns], right)
+    assert step[7] == 0 and matrix[:7] @ step == pytest.approx(right[:7], abs=1e-6)
+
+
 @pytest.mark.parametrize("texts", [[], ODD])
 def test_pipeline_takes_empty_and_odd_tables(spark, texts):
     import corpus_pipeline
