@@ -137,19 +137,25 @@ def role_membership_cycles(spark: SparkSession, root: str) -> DataFrame:
         "cycle_length"))
 
 
-def select_entries(grants: DataFrame, permission: str = "SELECT") -> DataFrame:
-    """Effective entries per (principal, scope, target): the latest statement decides.
+def latest_statements(grants: DataFrame, permission: str = "SELECT") -> DataFrame:
+    """The statement in force per (principal, scope, target), with its ``seq`` and ``action``.
 
-    GRANT leaves a grant entry, DENY a deny entry, REVOKE none, each only at
-    its own scope.  Database-scope entries get the empty target.
+    Database-scope statements get the empty target.
     """
     g = grants.where(F.upper(F.trim("permission")) == permission).select(
         "seq", _name("principal").alias("principal"), F.upper(F.trim("action")).alias("action"),
         _name("scope").alias("scope"),
         F.when(_name("scope") == "database", F.lit("")).otherwise(_name("target")).alias("target"))
     latest = g.groupBy("principal", "scope", "target").agg(F.max(F.struct("seq", "action")).alias("_last"))
-    return latest.select("principal", "scope", "target", F.col("_last.action").alias("action")).where(
-        F.col("action").isin("GRANT", "DENY"))
+    return latest.select("principal", "scope", "target", "_last.seq", "_last.action")
+
+
+def select_entries(grants: DataFrame, permission: str = "SELECT") -> DataFrame:
+    """Effective entries per (principal, scope, target): the latest statement decides.
+
+    GRANT leaves a grant entry, DENY a deny entry, REVOKE none, each only at its own scope.
+    """
+    return latest_statements(grants, permission).where(F.col("action").isin("GRANT", "DENY")).drop("seq")
 
 
 def access_decisions(requests: DataFrame, role_members: DataFrame, grants: DataFrame) -> DataFrame:
@@ -197,6 +203,33 @@ def contact_data_readers(spark: SparkSession, root: str) -> DataFrame:
         F.col("principal_key").alias("principal"), F.col("object_key").alias("object_name"), "direct")
 
 
+def revokes_without_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Revoked read permissions whose target the principal can still read, each with the grants that keep it readable.
+
+    A grant keeps it readable when it covers the whole target and belongs to the principal or a role it reaches, unless
+    one of them has such a deny.
+    """
+    t = Tables(spark, root)
+    latest = latest_statements(t.access_grants)
+    revokes = latest.where((F.col("action") == "REVOKE") & F.col("target").isNotNull()).drop("action")
+    holders = revokes.select("principal").distinct()
+    actors = (role_closure(t.role_members, holders).select(F.col("user_name").alias("principal"), F.col("role_name").alias("actor"))
+              .unionByName(holders.withColumn("actor", F.col("principal"))))
+    whole = F.struct(F.lit("database").alias("scope"), F.lit("").alias("target"))
+    schema = F.struct(F.lit("schema").alias("scope"), F.substring_index("target", ".", 1).alias("target"))
+    covers = (F.when(F.col("scope") == "database", F.array(whole)).when(F.col("scope") == "schema", F.array(whole, F.struct("scope", "target")))
+              .when(F.col("scope") == "object", F.array(whole, schema, F.struct("scope", "target"))))
+    needed = (revokes.withColumn("_c", F.explode(covers)).join(actors, "principal")
+              .select(F.col("seq").alias("revoke_seq"), "actor", "_c.scope", "_c.target"))
+    entries = latest.where(F.col("action").isin("GRANT", "DENY")).withColumnRenamed("principal", "actor")
+    hits = needed.join(entries, ["actor", "scope", "target"])
+    denied = hits.where(F.col("action") == "DENY").select("revoke_seq")
+    kept = hits.where(F.col("action") == "GRANT").join(denied, "revoke_seq", "left_anti").select(
+        F.col("revoke_seq").alias("seq"), F.col("seq").alias("grant_seq"), F.col("actor").alias("grant_principal"), F.col("scope").alias("grant_scope"))
+    return revokes.join(kept, "seq").select("seq", "principal", "scope", F.when(F.col("scope") != "database", F.col("target")).alias("target"),
+                                            "grant_seq", "grant_principal", "grant_scope")
+
+
 def audit_access_check(spark: SparkSession, root: str) -> DataFrame:
     """For each recorded object access, whether current SELECT grants allow it."""
     t = Tables(spark, root)

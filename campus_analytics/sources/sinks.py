@@ -28,7 +28,8 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
                    ) -> DataFrame:
     """Write ``df`` to a new ``path`` and return the written table."""
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    # A partitioned table without rows has no file that could tell its columns.
+    return (spark.read.schema(df.schema) if partition_by else spark.read).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, bloom: Sequence[str] = ()) -> str:
