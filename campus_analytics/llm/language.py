@@ -36,9 +36,11 @@ def learn_samples(docs: DataFrame, text: str = "text", lang: str = "lang", texts
 
     The choice depends on the rows alone. Rows with a null or blank text or language are left out.
     """
-    rows = docs.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h"))
-    chosen = rows.groupBy("lang", F.pmod("h", F.lit(texts)).alias("part")).agg(F.min("h").alias("h")).select("lang", "h")
-    found = rows.join(chosen, ["lang", "h"]).groupBy("lang", "h").agg(F.min(F.substring("text", 1, chars)).alias("text")).orderBy("lang", "h").collect()
+    # Only the beginnings are compared, and each task keeps one per part, so no whole text is shuffled.
+    rows = docs.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(
+        F.col(lang).alias("lang"), F.struct(F.xxhash64(text).alias("h"), F.substring(text, 1, chars).alias("text")).alias("one"))
+    chosen = rows.groupBy("lang", F.pmod("one.h", F.lit(texts)).alias("part")).agg(F.min("one").alias("one"))
+    found = chosen.select("lang", "one.h", "one.text").orderBy("lang", "h").collect()
     out: dict[str, list[str]] = {}
     for row in found:
         out.setdefault(row["lang"], []).append(row["text"])

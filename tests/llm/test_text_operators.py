@@ -298,6 +298,17 @@ def test_rates_meet_targets_of_two_columns_or_fail(spark):
         mixing.balance_rates(frame, {"source": {a: 4.0 * 10**6 for a in "abcd"}}, 3)
 
 
+def test_language_samples_are_the_least_hash_of_each_part(spark):
+    texts = prose(7, 60)
+    docs = spark.createDataFrame([(t, "ab"[k % 2]) for k, t in enumerate(texts)] + [(texts[0], "a"), (None, "a"), (" ", "b"), ("x", None)], "text string, lang string")
+    least = {}
+    for r in docs.where("lang IS NOT NULL AND length(trim(text)) > 0").selectExpr("lang", "text", "xxhash64(text) AS h").collect():
+        part = (r.lang, r.h % 4)
+        least[part] = min(least.get(part, (r.h, r.text)), (r.h, r.text))
+    wanted = {lang: " ".join(t[:9] for _, t in sorted(v for (own, _), v in least.items() if own == lang)) for lang in "ab"}
+    assert language.learn_samples(docs, texts=4, chars=9) == wanted
+
+
 def test_rates_come_from_newton_steps(spark, monkeypatch):
     cells = spark.createDataFrame([("a", 100_000), ("b", 5_000), (None, 70_000)], "source string, size long")
     targets = {"source": {"a": 2_000.0, "b": 14_500.0, None: 70_700.0}}
