@@ -122,11 +122,16 @@ def refresh_counts_after_cascade(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, refreshed, f"{location}/kpi_v1")
 
 
+def largest_courses(kpi: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` courses with the highest totals in the per-course KPI (ties by course_id)."""
+    return top_k(kpi, k, [F.desc("total"), F.asc("course_id")]).select("position", "course_id", "total")
+
+
 def top_courses(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` courses with the most accepted enrollments (ties by course_id)."""
     t = Tables(spark, root)
     kpi = kpi_from_keys(accepted_enrollment_keys(t.enrollments, t.students, t.courses), "enrollments_per_course")
-    return top_k(kpi, k, [F.desc("total"), F.asc("course_id")]).select("position", "course_id", "total")
+    return largest_courses(kpi, k)
 
 
 def approx_distinct_students_per_period(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

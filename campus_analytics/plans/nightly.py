@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions.periods import is_valid_period, normalize_period
 from campus_analytics.operators.counts import refresh_counts
-from campus_analytics.operators.ranking import top_k
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import COLUMNS, KEY
-from campus_analytics.plans.kpis import DEFAULT_CUTOFF, KPI_SHAPES, kpi_from_keys
+from campus_analytics.plans.kpis import DEFAULT_CUTOFF, KPI_SHAPES, kpi_from_keys, largest_courses
 from campus_analytics.plans.withdrawals import remaining_rows
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
@@ -92,6 +91,5 @@ def nightly_term_report(spark: SparkSession, root: str, cutoff: dt.datetime = DE
 
     since = [x.where(~F.coalesce(is_early, F.lit(False))) for x, is_early in ((t.enrollments, early), (t.enrollment_deletions, received))]
     kpis = apply_night(spark, kpis, [log], last_moments(*since, t.students, t.courses), f"{location}/after")
-    largest = top_k(kpis["enrollments_per_course"], 10, [F.desc("total"), F.asc("course_id")])
-    largest.select("position", "course_id", "total").write.parquet(f"{location}/after/top_courses")
+    largest_courses(kpis["enrollments_per_course"]).write.parquet(f"{location}/after/top_courses")
     return term_report(kpis["period_occupancy"], kpis["student_load"])

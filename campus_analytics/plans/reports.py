@@ -33,16 +33,18 @@ def is_active(col: str = "active"):
     return F.coalesce(F.col(col), F.lit(True))
 
 
-def load_ranking(keys: DataFrame, students: DataFrame) -> DataFrame:
+def rank_loads(load: DataFrame, students: DataFrame) -> DataFrame:
     """Per student and period: courses, dense rank of that load in the period, previous load.
 
+    ``load`` has ``student_id``, ``period`` and ``total_courses``, as the stored KPI of student loads does.
+
     The previous load is a lag over the student's own periods (at most one
     row per term, so the window is small by construction).  The rank is
     computed over distinct (period, load) pairs and joined back, so a term
     with every student in it is never sorted in one task.  Windows run after
     the student join, so a student hidden by a row policy affects no rank.
     """
-    load = group_count(keys, ["student_id", "period"], "courses")
+    load = load.select("student_id", "period", F.col("total_courses").alias("courses"))
     named = load.join(students.select("student_id", full_name().alias("full_name")), "student_id")
     with_prev = lag_default(named, ["student_id"], "period", "courses", "previous_load", 1, 0)
     ranked = dense_rank_by_value(with_prev, ["period"], "courses", "load_rank")
@@ -50,6 +52,11 @@ def load_ranking(keys: DataFrame, students: DataFrame) -> DataFrame:
                          F.col("load_rank").cast("long"), F.col("previous_load").cast("long"))
 
 
+def load_ranking(keys: DataFrame, students: DataFrame) -> DataFrame:
+    """``rank_loads`` counted from accepted enrollment keys."""
+    return rank_loads(group_count(keys, ["student_id", "period"], "total_courses"), students)
+
+
 def report_load_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report, sorted by period then rank."""
     t = Tables(spark, root)

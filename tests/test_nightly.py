@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from campus_analytics.plans import duplicates, governance, nightly
+from campus_analytics.plans import duplicates, governance, kpis, nightly, reports
+from campus_analytics.plans.common import Tables
 from campus_analytics.plans.kpis import KPI_SHAPES, kpi_from_keys
 from campus_analytics.plans.sql import reference_sql
 from campus_analytics.session import run_location, shared_dir
@@ -49,6 +50,12 @@ def test_nights_apply_in_any_order_and_repeatedly(spark):
     assert rows_of(nightly.term_report(kpis["period_occupancy"], kpis["student_load"])) == [("24S1", 1, 1, 1.0, 1)]
 
 
+def test_reports_read_stored_kpis(spark, root):
+    students = Tables(spark, root).students
+    assert_same_rows(reports.rank_loads(kpis.kpi_student_load(spark, root), students), *duck_rows(root, reference_sql("load_ranking")))
+    assert_same_rows(kpis.largest_courses(kpis.kpi_enrollments_per_course(spark, root)), *duck_rows(root, reference_sql("top_courses")))
+
+
 def test_merged_catalog_has_no_repeats_left(spark, tmp_path):
     root, folder = dataset("odd"), f"{shared_dir(spark)}/campus_runs/merge_duplicate_catalog"
     before = runs_in(folder)
