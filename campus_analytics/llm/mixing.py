@@ -167,24 +167,25 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]], size
 
     ``targets`` gives, for one or more string columns, the size wanted of each of their values. ``size`` is a
     column of whole numbers. Rows of size 0 are taken once. Reruns on the same rows agree; repeated rows are
-    settled one by one.
+    settled one by one. A column ``_copies`` of the input is replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("_copies")
+    rate_col, part_col = (name + "_" * max(map(len, docs.columns)) for name in ("_rate", "_part"))
     narrow = write_and_read(spark, docs.select(*targets, F.col(size).alias("size")), run_location(spark, "mixing_sizes"))
     rates = balance_rates(narrow, targets, limit)
     exponent = sum((_lookup(c, v) for c, v in rates.items()), F.lit(0.0))
     first = next(iter(targets))
     parts = narrow.groupBy(first).agg(F.ceil(F.count("*") / PART_ROWS).alias("n")).collect()
     part = F.pmod(F.xxhash64(id_col), _lookup(first, {r[first]: r["n"] for r in parts}).cast("long"))
-    placed = docs.withColumns({"_rate": F.least(F.exp(exponent), F.lit(float(limit))), "_part": F.xxhash64(F.col(first), part)})
-    ordered = placed.repartition("_part").sortWithinPartitions("_part", F.desc(size), id_col)
+    placed = docs.withColumns({rate_col: F.least(F.exp(exponent), F.lit(float(limit))), part_col: F.xxhash64(F.col(first), part)})
+    ordered = placed.repartition(part_col).sortWithinPartitions(part_col, F.desc(size), id_col)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, owed = None, 0.0
         for batch in batches:
             copies = []
-            for of, n, rate in zip(*(batch.column(c).to_pylist() for c in ("_part", size, "_rate"))):
+            for of, n, rate in zip(*(batch.column(c).to_pylist() for c in (part_col, size, rate_col))):
                 if of != current:
                     current, owed = of, 0.0
                 if not n:

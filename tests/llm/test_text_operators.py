@@ -309,6 +309,12 @@ def test_language_samples_are_the_least_hash_of_each_part(spark):
     assert language.learn_samples(docs, texts=4, chars=9) == wanted
 
 
+def test_mix_keeps_columns_with_names_of_its_own(spark):
+    docs = spark.createDataFrame([(k, "a", 5, f"r{k}", f"p{k}", "old") for k in range(40)], "doc_id long, source string, size long, _rate string, _part string, _copies string")
+    mixed = mixing.mix(docs, {"source": {"a": 400.0}}).collect()
+    assert sorted((r["doc_id"], r["_rate"], r["_part"], r["_copies"]) for r in mixed) == [(k, f"r{k}", f"p{k}", 2) for k in range(40)]
+
+
 def test_rates_come_from_newton_steps(spark, monkeypatch):
     cells = spark.createDataFrame([("a", 100_000), ("b", 5_000), (None, 70_000)], "source string, size long")
     targets = {"source": {"a": 2_000.0, "b": 14_500.0, None: 70_700.0}}
