@@ -1,8 +1,8 @@
 """Plumbing shared by the streaming jobs: sources, runs, and per-batch tables.
 
 Sources are file streams over a landing folder: every new Parquet file is
-new input, read with the table's declared schema.  Files are taken in
-arrival (modification time) order.
+new input, read with the table's declared schema.  A table may be one file or
+a folder of files.  Files are taken in arrival (modification time) order.
 
 Jobs whose per-batch logic needs batch operators (ordering inside a batch,
 joins with stored results) use ``foreachBatch``.  Such a sink is only
@@ -32,17 +32,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, pattern: str | Non
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` arriving in ``folder``.
 
-    ``pattern`` selects the table's files (default ``<name>.parquet``); each
-    trigger takes at most ``max_files_per_trigger`` new files.
+    ``pattern`` selects the table's files, or folders of files (default ``<name>.parquet``);
+    each trigger takes at most ``max_files_per_trigger`` new files.
     """
     configure(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", pattern or f"{name}.parquet"))
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # In braces the path stays a pattern: it is looked up at every trigger, and may name a file or a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern or f'{name}.parquet'}}}")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None
