@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from campus_analytics.operators.history import OPEN_END
 from campus_analytics.sources.tables import RAW_SCHEMAS
-from campus_analytics.streaming import enrollments
+from campus_analytics.streaming import enrollments, events
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -24,3 +25,12 @@ def test_enrollment_load_reads_a_folder(spark, tmp_path):
     assert sorted(map(tuple, loaded.collect())) == [(1, 7, "24S1", DAY, DAY), (2, 8, "24S2", DAY, DAY)]
     counts = enrollments.stream_course_counts(spark, str(tmp_path))
     assert sorted(map(tuple, counts.collect())) == [(7, 1), (8, 1)]
+
+
+def test_event_history_reads_a_folder(spark, tmp_path):
+    later = DAY + dt.timedelta(1)
+    write_folder(spark, tmp_path, "app_events", [
+        (1, 5, "upsert", '{"a": 1}', DAY, DAY), (2, 5, "upsert", '{"a": 2}', later, later), (3, 6, "upsert", '{"a": 3}', DAY, DAY)])
+    versions = events.stream_event_history(spark, str(tmp_path)).collect()
+    assert sorted((v.entity_id, v.event_id, v.valid_from, v.valid_to) for v in versions) == [
+        (5, 1, DAY, later), (5, 2, later, OPEN_END), (6, 3, DAY, OPEN_END)]
