@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from campus_analytics.operators.history import OPEN_END
+from campus_analytics.plans.governance import FAILED_LOGIN
 from campus_analytics.sources.tables import RAW_SCHEMAS
-from campus_analytics.streaming import enrollments, events
+from campus_analytics.streaming import audit, enrollments, events
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -34,3 +35,10 @@ def test_event_history_reads_a_folder(spark, tmp_path):
     versions = events.stream_event_history(spark, str(tmp_path)).collect()
     assert sorted((v.entity_id, v.event_id, v.valid_from, v.valid_to) for v in versions) == [
         (5, 1, DAY, later), (5, 2, later, OPEN_END), (6, 3, DAY, OPEN_END)]
+
+
+def test_failed_login_windows_read_a_folder(spark, tmp_path):
+    write_folder(spark, tmp_path, "audit_log", [
+        (k, DAY + dt.timedelta(minutes=40 * k), DAY + dt.timedelta(minutes=40 * k), "ana", FAILED_LOGIN, None, False, None, None) for k in range(3)])
+    windows = audit.stream_failed_login_windows(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, windows)) == [(DAY, "ana", 2), (DAY + dt.timedelta(hours=1), "ana", 1)]
