@@ -3,7 +3,8 @@
 1. Texts with equal sets stand for one another; only distinct sets are compared.
 2. Two sets with a similarity of t share one of their rarest (1 - t) shares of shingles, and their sizes differ by
    the factor t at most. Sets that share such a shingle and have neighbouring size classes are put in one family;
-   all links lie inside families. Rarity comes from a table of document counts with a fixed number of cells.
+   all links lie inside families. Rarity comes from a table of document counts, whose cells grow with the texts:
+   if too many shingles shared a cell, common ones would pass for rare and join families that have no link.
 3. In a family, a signature tree holds the OR of the members' shingle bitmaps and their range of sizes at every
    node. Walking two nodes at once skips all their pairs when even the largest possible overlap is too small, or
    when they are known to be connected. A first walk over the bitmaps alone splits families, so that only texts
@@ -27,8 +28,10 @@ from campus_analytics.llm.shingles import shingle_sets
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
 
-#: Cells of the table of document counts, as a power of two, and cells in one of its rows.
-CELL_BITS, ROW_CELLS = 22, 1 << 16
+#: Least and most cells of the table of document counts, as powers of two, and cells in one of its rows.
+CELL_BITS, ROW_CELLS = (22, 26), 1 << 16
+#: Bytes of text for each of these cells, and for each partition in which families are compared.
+CELL_BYTES, PARTITION_BYTES = 64, 32 << 20
 #: Shingles of a family compared in one task; a larger family is compared block by block.
 FAMILY_SHINGLES = 2 << 20
 _LEAF = 8
@@ -54,41 +57,47 @@ def _bitmaps(rows: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(r, np.uint64).reshape(-1, size // 8)) for r in rows])
 
 
-def _describe(docs: DataFrame, width: int) -> DataFrame:
+def cell_bits(size: int) -> int:
+    """Cells, as a power of two, of the table of document counts for ``size`` bytes of text."""
+    least, most = CELL_BITS
+    return min(most, max(least, (size // CELL_BYTES).bit_length()))
+
+
+def _describe(docs: DataFrame, width: int, bits: int) -> DataFrame:
     """A row per text with its set's name, size and bitmap; and each task's document counts, a row for many cells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
-        cells = np.zeros(1 << CELL_BITS, np.uint32)
+        cells = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             ids = batch.column(0)
             for first, block in text_blocks(batch.column(1)):
                 hashes, at = shingle_sets(block, width)
-                np.add.at(cells, (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
+                np.add.at(cells, (hashes >> np.uint64(64 - bits)).astype(np.int64), 1)
                 n = len(block)
                 yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(_set_ids(hashes, at)), pa.array(np.diff(at)), pa.array([_bitmap(hashes[a:b]) for a, b in zip(at, at[1:])], pa.binary()), pa.nulls(n, pa.int32())], _COLUMNS)
         rows = cells.reshape(-1, ROW_CELLS)
         used = np.flatnonzero(rows.any(axis=1))
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([zlib.compress(rows[r].tobytes(), 1) for r in used], pa.binary()), pa.array(used.astype(np.int32))], _COLUMNS)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([zlib.compress(np.minimum(rows[r], 0xFFFF).astype(np.uint16).tobytes(), 1) for r in used], pa.binary()), pa.array(used.astype(np.int32))], _COLUMNS)
 
     return docs.mapInArrow(run, "id long, set long, n long, bits binary, row int")
 
 
-def _counts(described: DataFrame) -> np.ndarray:
+def _counts(described: DataFrame, bits: int) -> np.ndarray:
     """The table of document counts, in steps of an eighth of a power of two.
 
-    It holds 2**CELL_BITS bytes, whatever the input.
+    It holds a byte per cell, 64 MB at most. A cell counts up to 65,535 texts of a task.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[row] = sums.get(row, 0) + np.frombuffer(zlib.decompress(cells.as_buffer()), np.uint32).astype(np.int64)
+                sums[row] = sums.get(row, 0) + np.frombuffer(zlib.decompress(cells.as_buffer()), np.uint16).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([(8 * np.log2(x + 1.0)).astype(np.uint8).tobytes() for x in sums.values()], pa.binary())], ["row", "cells"])
 
-    table = np.zeros(((1 << CELL_BITS) // ROW_CELLS, ROW_CELLS), np.uint8)
+    table = np.zeros(((1 << bits) // ROW_CELLS, ROW_CELLS), np.uint8)
     for row, cells in described.where("row IS NOT NULL").select("row", F.col("bits").alias("cells")).repartition("row").mapInArrow(add, "row int, cells binary").toLocalIterator():
         table[row] = np.frombuffer(cells, np.uint8)
     return table.ravel()
@@ -100,13 +109,14 @@ def _rare_shingles(docs: DataFrame, width: int, percent: int, counts) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = counts.value
+        bits = len(table).bit_length() - 1
         for batch in batches:
             for _, block in text_blocks(batch.column(0)):
                 hashes, at = shingle_sets(block, width)
                 size = np.diff(at)
                 owner = np.repeat(np.arange(len(block)), size)
                 # Ascending by text, then by count; hashes ascend already, so ties keep one order everywhere.
-                order = np.argsort(table[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)], kind="stable")
+                order = np.argsort(table[(hashes >> np.uint64(64 - bits)).astype(np.int64)], kind="stable")
                 order = order[np.argsort(owner[order].astype(np.uint16 if len(block) < 1 << 16 else np.int64), kind="stable")]
                 taken = np.arange(len(hashes)) - at[owner] < (size - -(-percent * size // 100) + 1)[owner]
                 text = owner[taken]
@@ -179,12 +189,13 @@ def _walk(group: pd.DataFrame, percent: int, linked: Callable[[int, int], bool])
     return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
 
-def _possible_links(members: DataFrame, percent: int) -> DataFrame:
+def _possible_links(members: DataFrame, percent: int, partitions: int) -> DataFrame:
     """Links that connect, in each group, all sets between which the bitmaps allow a chain of links."""
-    return members.groupBy("family", "i", "j").applyInPandas(lambda group: _walk(group, percent, lambda a, b: True), "a long, b long")
+    # Comparing takes far more time than its few bytes suggest, so the number of tasks is not left to their size.
+    return members.repartition(partitions, "family", "i", "j").groupBy("family", "i", "j").applyInPandas(lambda group: _walk(group, percent, lambda a, b: True), "a long, b long")
 
 
-def _link_families(members: DataFrame, width: int, percent: int) -> DataFrame:
+def _link_families(members: DataFrame, width: int, percent: int, partitions: int) -> DataFrame:
     """Links inside each group of texts (columns ``family``, ``i``, ``j``, ``id``, ``side`` and ``text``)."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -201,7 +212,7 @@ def _link_families(members: DataFrame, width: int, percent: int) -> DataFrame:
 
         return _walk(group.assign(bits=[_bitmap(x) for x in sets], n=[len(x) for x in sets]), percent, linked)
 
-    return members.groupBy("family", "i", "j").applyInPandas(run, "a long, b long")
+    return members.repartition(partitions, "family", "i", "j").groupBy("family", "i", "j").applyInPandas(run, "a long, b long")
 
 
 def _deal(families: DataFrame, size: str, limit: int) -> DataFrame:
@@ -223,17 +234,19 @@ def near_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id", wid
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    described = write_and_read(spark, _describe(docs, width), run_location(spark, "shingle_sets"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits, partitions = cell_bits(size), max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
+    described = write_and_read(spark, _describe(docs, width, bits), run_location(spark, "shingle_sets"))
     heads = described.where("id IS NOT NULL").select("id", "set", "n")
     first = heads.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n"))
-    counts = spark.sparkContext.broadcast(_counts(described))
+    counts = spark.sparkContext.broadcast(_counts(described, bits))
     families = _families(_rare_shingles(docs.select("text"), width, percent, counts)).join(first, "set")
     bitmaps = described.where("row IS NULL").select("id", "bits").dropDuplicates(["id"])
-    possible = connected_components(_possible_links(_deal(families.join(bitmaps, "id"), "n", FAMILY_SHINGLES), percent))
+    possible = connected_components(_possible_links(_deal(families.join(bitmaps, "id"), "n", FAMILY_SHINGLES), percent, partitions))
     likely = possible.select(F.col("node").alias("id"), F.col("component").alias("family")).join(first, "id")
     places = _deal(likely, "n", FAMILY_SHINGLES).groupBy("id").agg(F.collect_list(F.struct("family", "side", "i", "j")).alias("places"))
     members = docs.join(places, "id").dropDuplicates(["id"]).select("id", "text", F.explode("places").alias("p")).select("id", "text", "p.*")
-    labels = connected_components(_link_families(members, width, percent))
+    labels = connected_components(_link_families(members, width, percent, partitions))
     classes = first.join(labels, F.col("id") == F.col("node"), "left").select("set", F.coalesce("component", "id").alias("component_id"))
     return (heads.join(classes.withColumn("filled", F.lit(True)), (heads["set"] == classes["set"]) & (heads["n"] > 0), "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))

@@ -372,3 +372,8 @@ def test_bytes_that_are_no_text(spark):
     assert left == {0: b"ax", 1: b"b\xe2", 2: b"\xff\xfe"}
     found = language.identify_language(docs, {"one": "ka to mi ra", "two": "schein lu gen"}, columns=["doc_id"]).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {0: "two", 1: "two", 2: "und"}
+
+
+def test_table_of_document_counts_grows_with_the_texts():
+    bits = [near_copies.cell_bits(size) for size in (0, 100 << 20, 1 << 30, 4 << 30, 1 << 40)]
+    assert bits == [22, 22, 25, 26, 26]
