@@ -188,12 +188,19 @@ def student_term_gaps(spark: SparkSession, root: str) -> DataFrame:
     return missing.select("student_id", term_of_index("term").alias("missing_period"))
 
 
+#: Enrollments whose pairs of courses are formed in one task.
+ENROLLMENTS_PER_TASK = 100_000
+
+
 def exam_clashes(spark: SparkSession, root: str) -> DataFrame:
     """Per term and pair of courses, the students enrolled in both, so that exams aren't set at the same time.
 
     Pairs are formed inside one student's courses of a term, which are few, and counted before the shuffle.
+    There are many more pairs than enrollments, so the tasks that form them grow in number with the enrollments.
     """
-    taken = _keys(Tables(spark, root)).groupBy("student_id", "period").agg(F.array_sort(F.collect_set("course_id")).alias("_all"))
+    t = Tables(spark, root)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-t.enrollments.count() // ENROLLMENTS_PER_TASK))
+    taken = _keys(t).repartition(partitions, "student_id", "period").groupBy("student_id", "period").agg(F.array_sort(F.collect_set("course_id")).alias("_all"))
     firsts = taken.select("period", "_all", F.posexplode("_all").alias("_at", "course_a"))
     pairs = firsts.select("period", "course_a", F.explode(F.expr("slice(_all, _at + 2, size(_all))")).alias("course_b"))
     return pairs.groupBy("period", "course_a", "course_b").agg(F.count(F.lit(1)).alias("students"))
