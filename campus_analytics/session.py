@@ -25,11 +25,24 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+#: Partitions that a shuffle starts from; AQE then joins small ones up to its advisory size.
+INITIAL_PARTITIONS = 1000
+#: The advisory size, unless the session sets one: rows of these tables take over ten times their shuffled size when sorted.
+ADVISORY_SIZE = "16m"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs assume (AQE, UTC, JSON parsing)."""
+    """Apply the runtime settings the jobs assume (AQE, UTC, JSON parsing).
+
+    Shuffles start from many partitions, so that a task's share, and with it the memory of its sorts and
+    aggregates, is set by AQE's advisory size and does not grow with the tables.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    partitions = max(INITIAL_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    if spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_SIZE)
     return spark
 
 

@@ -11,6 +11,7 @@ import sys
 from campus_analytics.functions.json import json_scalar
 from campus_analytics.operators import ordering
 from campus_analytics.plans import kpis, lookups, reports
+from campus_analytics.session import configure
 from conftest import dataset
 
 
@@ -66,3 +67,12 @@ def test_the_current_year_can_come_from_the_clock(spark, tmp_path):
     spark.sql("SELECT 1L AS student_id").write.parquet(f"{tmp_path}/students.parquet")
     spark.sql("SELECT 7L AS course_id").write.parquet(f"{tmp_path}/courses.parquet")
     assert [r[1] for r in kpis.kpi_current_year(spark, str(tmp_path), as_of=None).collect()] == [1]
+
+
+def test_shuffles_split_beyond_the_session_partitions(spark):
+    """More rows get more tasks, also where the session asks for few shuffle partitions."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    assert session.range(200_000).selectExpr("7 * id AS k").groupBy("k").count().rdd.getNumPartitions() > 20
