@@ -26,7 +26,7 @@ RECOMMENDED_CONF = {
 }
 
 #: Partitions that a shuffle starts from; AQE then joins small ones up to its advisory size.
-INITIAL_PARTITIONS = 1000
+INITIAL_PARTITIONS = 200
 #: The advisory size, unless the session sets one: rows of these tables take over ten times their shuffled size when sorted.
 ADVISORY_SIZE = "16m"
 
