@@ -98,8 +98,10 @@ def _counts(described: DataFrame, bits: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([(8 * np.log2(x + 1.0)).astype(np.uint8).tobytes() for x in sums.values()], pa.binary())], ["row", "cells"])
 
     table = np.zeros(((1 << bits) // ROW_CELLS, ROW_CELLS), np.uint8)
-    for row, cells in described.where("row IS NOT NULL").select("row", F.col("bits").alias("cells")).repartition("row").mapInArrow(add, "row int, cells binary").toLocalIterator():
-        table[row] = np.frombuffer(cells, np.uint8)
+    # One job sums all rows at once; a local iterator would sum them partition after partition.
+    summed = described.where("row IS NOT NULL").select("row", F.col("bits").alias("cells")).repartition("row").mapInArrow(add, "row int, cells binary").toArrow()
+    for row, cells in zip(summed["row"].to_pylist(), summed["cells"]):
+        table[row] = np.frombuffer(cells.as_buffer(), np.uint8)
     return table.ravel()
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from urllib.parse import urljoin
 
@@ -377,3 +378,19 @@ def test_bytes_that_are_no_text(spark):
 def test_table_of_document_counts_grows_with_the_texts():
     bits = [near_copies.cell_bits(size) for size in (0, 100 << 20, 1 << 30, 4 << 30, 1 << 40)]
     assert bits == [22, 22, 25, 26, 26]
+
+
+def test_document_counts_are_summed_in_one_go(spark):
+    """The jobs that sum the tasks' document counts don't grow with the partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cells = np.zeros(near_copies.ROW_CELLS, np.uint16)
+    cells[5] = 3
+    described = session.createDataFrame([(r, bytearray(zlib.compress(cells.tobytes()))) for r in range(32) for _ in range(5)], "row int, bits binary")
+    spark.sparkContext.setJobGroup("document counts", "")
+    counts = near_copies._counts(described, 21)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("document counts")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert np.flatnonzero(counts).tolist() == [5 + r * near_copies.ROW_CELLS for r in range(32)]
+    assert set(counts[counts > 0]) == {int(8 * np.log2(16))}
+    assert len(jobs) <= 3
