@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campus_analytics.session import configure
-from campus_analytics.sources.tables import scan_table
+from campus_analytics.session import configure, start_partitions
+from campus_analytics.sources.tables import scan_table, table_path
 
 
 class Tables:
@@ -18,4 +18,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return scan_table(self.spark, self.root, name)
+        table = scan_table(self.spark, self.root, name)
+        start_partitions(self.spark, table_path(self.root, name))
+        return table

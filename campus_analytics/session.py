@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+INITIAL_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Settings the library relies on; applied by ``configure``.
 RECOMMENDED_CONF = {
@@ -27,6 +28,8 @@ RECOMMENDED_CONF = {
 
 #: Partitions that a shuffle starts from; AQE then joins small ones up to its advisory size.
 INITIAL_PARTITIONS = 200
+#: Stored bytes of a table for each of these partitions, once it is large enough to need more of them.
+PARTITION_BYTES = 4 << 20
 #: The advisory size, unless the session sets one: rows of these tables take over ten times their shuffled size when sorted.
 ADVISORY_SIZE = "16m"
 
@@ -40,12 +43,25 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     partitions = max(INITIAL_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set(INITIAL_CONF, str(partitions))
     if spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_SIZE)
     return spark
 
 
+def start_partitions(spark: SparkSession, path: str) -> None:
+    """Let shuffles start from a partition per ``PARTITION_BYTES`` of the table at ``path``, if that is more than now.
+
+    AQE only joins partitions, so a fixed number would let a task's share grow with the table.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    needed = fs.getContentSummary(folder).getLength() // PARTITION_BYTES
+    if needed > int(spark.conf.get(INITIAL_CONF)):
+        spark.conf.set(INITIAL_CONF, str(needed))
+
+
 def build_session(app_name: str = "campus-analytics", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the library's settings."""

@@ -8,9 +8,11 @@ import re
 import subprocess
 import sys
 
+from campus_analytics import session as settings
 from campus_analytics.functions.json import json_scalar
 from campus_analytics.operators import ordering
 from campus_analytics.plans import kpis, lookups, reports
+from campus_analytics.plans.common import Tables
 from campus_analytics.session import configure
 from conftest import dataset
 
@@ -76,3 +78,16 @@ def test_shuffles_split_beyond_the_session_partitions(spark):
     for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
         session.conf.set(f"spark.sql.adaptive.{size}", "16k")
     assert session.range(200_000).selectExpr("7 * id AS k").groupBy("k").count().rdd.getNumPartitions() > 20
+
+
+def test_larger_tables_start_shuffles_from_more_partitions(spark, tmp_path, monkeypatch):
+    """A job on a large table starts from more partitions; the next job on a small one doesn't."""
+    for folder, rows in (("large", 20_000), ("small", 1)):
+        spark.range(rows).selectExpr("id AS student_id", "'Español' AS language", "'B1' AS level").write.parquet(f"{tmp_path}/{folder}/student_languages.parquet")
+    monkeypatch.setattr(settings, "PARTITION_BYTES", 100)
+    starts = []
+    for folder in ("large", "small"):
+        Tables(spark, f"{tmp_path}/{folder}").student_languages
+        starts.append(int(spark.conf.get(settings.INITIAL_CONF)))
+    configure(spark)
+    assert starts[0] > 400 and starts[1] == settings.INITIAL_PARTITIONS
