@@ -80,8 +80,11 @@ def enrollment_outcomes(enrollments: DataFrame, students: DataFrame, courses: Da
     # One pass over the raw rows: identical rows (reasons included) collapse map-side.  The
     # failure count is an aggregate output, so the valid/invalid filters stay above the
     # aggregate and every branch reuses its one shuffle instead of rescanning the input.
-    contents = flagged.groupBy(*COLUMNS, "period_norm", "reasons").agg(
-        F.count(F.lit(1)).alias("_copies"), F.max(F.size("reasons")).alias("_failures"))
+    # Grouped as one struct: by its columns, the aggregate would run in the tasks of the join with the
+    # students, without a shuffle of its own, and every branch would repeat that join's sorts.
+    contents = (flagged.groupBy(F.struct(*COLUMNS, "period_norm", "reasons").alias("_row"))
+                .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.size("reasons")).alias("_failures"))
+                .select("_row.*", "_copies", "_failures"))
     invalid = expand_copies(contents.where(F.col("_failures") > 0).select(*COLUMNS, "reasons", "_copies"),
                             "_copies")
     valid = contents.where(F.col("_failures") == 0).select(

@@ -32,20 +32,23 @@ INITIAL_PARTITIONS = 200
 PARTITION_BYTES = 4 << 20
 #: The advisory size, unless the session sets one: rows of these tables take over ten times their shuffled size when sorted.
 ADVISORY_SIZE = "16m"
+#: Stored bytes that one task scans, unless the session sets them: tasks that collapse repeated rows while they read hold most of them.
+SCAN_SIZE = "16m"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume (AQE, UTC, JSON parsing).
 
     Shuffles start from many partitions, so that a task's share, and with it the memory of its sorts and
-    aggregates, is set by AQE's advisory size and does not grow with the tables.
+    aggregates, is set by AQE's advisory size and does not grow with the tables. Scans are cut to a like size.
     """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     partitions = max(INITIAL_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spark.conf.set(INITIAL_CONF, str(partitions))
-    if spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_SIZE)
+    for key, size in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_SIZE), ("spark.sql.files.maxPartitionBytes", SCAN_SIZE)):
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, size)
     return spark
 
 

@@ -13,6 +13,7 @@ from campus_analytics.functions.json import json_scalar
 from campus_analytics.operators import ordering
 from campus_analytics.plans import kpis, lookups, reports
 from campus_analytics.plans.common import Tables
+from campus_analytics.plans.enrollments import enrollment_outcomes
 from campus_analytics.session import configure
 from conftest import dataset
 
@@ -91,3 +92,27 @@ def test_larger_tables_start_shuffles_from_more_partitions(spark, tmp_path, monk
         starts.append(int(spark.conf.get(settings.INITIAL_CONF)))
     configure(spark)
     assert starts[0] > 400 and starts[1] == settings.INITIAL_PARTITIONS
+
+
+def test_scans_are_cut_into_bounded_tasks(spark, tmp_path, monkeypatch):
+    """A larger table gets more scan tasks, not larger ones; a size that the session sets stays."""
+    spark.range(50_000).coalesce(1).write.parquet(f"{tmp_path}/ids")
+    monkeypatch.setattr(settings, "SCAN_SIZE", "4k")
+    session = configure(spark.newSession())
+    assert session.read.parquet(f"{tmp_path}/ids").rdd.getNumPartitions() > 20
+    monkeypatch.setattr(settings, "SCAN_SIZE", "1g")
+    assert configure(session).conf.get("spark.sql.files.maxPartitionBytes") == "4k"
+
+
+def test_enrollment_outcomes_join_the_parents_once(spark):
+    """Accepted, repeated and invalid rows share one join with courses and students, also where these are too large to broadcast."""
+    session = spark.newSession()
+    for key, value in (("autoBroadcastJoinThreshold", "-1"), ("adaptive.enabled", "false")):
+        session.conf.set(f"spark.sql.{key}", value)
+    ids = session.range(100)
+    raw = ids.selectExpr("id % 9 AS student_id", "id % 7 AS course_id", "'24S1' AS period", "TIMESTAMP_NTZ '2024-02-01' AS enrolled_at",
+                         "TIMESTAMP_NTZ '2024-02-02' AS loaded_at")
+    outcomes = enrollment_outcomes(raw, ids.selectExpr("id AS student_id"), ids.selectExpr("id AS course_id"))
+    plan = outcomes._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"SortMergeJoin .*LeftOuter", plan)) == 2
+    assert outcomes.groupBy("outcome").count().orderBy("outcome").collect() == [("accepted", 63), ("rejected", 37)]
