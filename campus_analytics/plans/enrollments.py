@@ -53,14 +53,22 @@ def accepted_enrollment_keys(enrollments: DataFrame, students: DataFrame, course
             .select(*KEY))
 
 
+def flagged_ids(parents: DataFrame, column: str, flag: str, name: str | None = None) -> DataFrame:
+    """Each id in ``column`` once, as ``name`` (the same by default), with ``flag`` set.
+
+    Collapsed as a struct, the ids are shuffled again for the join. Else the aggregate would lie between the join and its
+    shuffle, and adaptive execution could not split the rows of an id that very many rows refer to.
+    """
+    once = parents.select(F.struct(F.col(column).alias("id")).alias("_id")).distinct()
+    return once.select(F.col("_id.id").alias(name or column), F.lit(True).alias(flag))
+
+
 def classify_enrollments(enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Every raw row with ``period_norm`` and ``reasons`` (all failed row rules)."""
-    known_students = students.select("student_id").distinct().withColumn("_known_student", F.lit(True))
-    known_courses = courses.select("course_id").distinct().withColumn("_known_course", F.lit(True))
     flagged = (enrollments
                .withColumn("period_norm", normalize_period("period"))
-               .join(known_courses, "course_id", "left")
-               .join(known_students, "student_id", "left"))
+               .join(flagged_ids(courses, "course_id", "_known_course"), "course_id", "left")
+               .join(flagged_ids(students, "student_id", "_known_student"), "student_id", "left"))
     reasons = F.array_compact(F.array(
         F.when(F.col("period").isNull(), F.lit(PERIOD_MISSING)),
         F.when(F.col("period").isNotNull() & ~is_valid_period("period_norm"), F.lit(PERIOD_MALFORMED)),

@@ -16,7 +16,7 @@ from campus_analytics.functions.text import full_name, text_key, utf16_length
 from campus_analytics.operators.quality import first_wins_unique
 from campus_analytics.operators.relational import optional_attributes
 from campus_analytics.plans.common import Tables
-from campus_analytics.plans.enrollments import enrollment_outcomes, write_enrollment_load
+from campus_analytics.plans.enrollments import enrollment_outcomes, flagged_ids, write_enrollment_load
 from campus_analytics.session import run_location
 from campus_analytics.sources.sinks import write_and_read
 
@@ -42,7 +42,7 @@ def known(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
 
     Rows without a value match nothing, so a hash of the row spreads them over the join's tasks.
     """
-    ids = parent.select(F.col(col).alias("_id")).distinct().withColumn(flag, F.lit(True))
+    ids = flagged_ids(parent, col, flag, "_id")
     spread = F.coalesce(F.col(col), F.xxhash64(*df.columns).cast(df.schema[col].dataType))
     return df.join(ids, spread == F.col("_id"), "left").withColumn(flag, F.when(F.col(col).isNotNull(), F.col(flag))).drop("_id")
 

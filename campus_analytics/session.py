@@ -34,19 +34,24 @@ PARTITION_BYTES = 4 << 20
 ADVISORY_SIZE = "16m"
 #: Stored bytes that one task scans, unless the session sets them: tasks that collapse repeated rows while they read hold most of them.
 SCAN_SIZE = "16m"
+#: Shuffled bytes of one join partition from which AQE splits it, unless the session sets them: a course with a tenth of all enrollments
+#: would fill one task up to Spark's own 256 MB, which take several times that in its sort.
+SKEW_SIZE = "32m"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume (AQE, UTC, JSON parsing).
 
     Shuffles start from many partitions, so that a task's share, and with it the memory of its sorts and
-    aggregates, is set by AQE's advisory size and does not grow with the tables. Scans are cut to a like size.
+    aggregates, is set by AQE's advisory size and does not grow with the tables. Scans are cut to a like size,
+    and so are the rows of a frequent key in a join.
     """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     partitions = max(INITIAL_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spark.conf.set(INITIAL_CONF, str(partitions))
-    for key, size in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_SIZE), ("spark.sql.files.maxPartitionBytes", SCAN_SIZE)):
+    for key, size in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_SIZE), ("spark.sql.files.maxPartitionBytes", SCAN_SIZE),
+                      ("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", SKEW_SIZE)):
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, size)
     return spark

@@ -8,12 +8,14 @@ import re
 import subprocess
 import sys
 
+import pytest
+
 from campus_analytics import session as settings
 from campus_analytics.functions.json import json_scalar
 from campus_analytics.operators import ordering
 from campus_analytics.plans import kpis, lookups, reports
 from campus_analytics.plans.common import Tables
-from campus_analytics.plans.enrollments import enrollment_outcomes
+from campus_analytics.plans.enrollments import classify_enrollments, enrollment_outcomes
 from campus_analytics.session import configure
 from conftest import dataset
 
@@ -116,3 +118,28 @@ def test_enrollment_outcomes_join_the_parents_once(spark):
     plan = outcomes._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"SortMergeJoin .*LeftOuter", plan)) == 2
     assert outcomes.groupBy("outcome").count().orderBy("outcome").collect() == [("accepted", 63), ("rejected", 37)]
+
+
+@pytest.fixture
+def small_pieces(spark, monkeypatch):
+    """A session that joins without broadcasts and splits the rows of a frequent key from 16 KB on."""
+    monkeypatch.setattr(settings, "ADVISORY_SIZE", "4k")
+    monkeypatch.setattr(settings, "SKEW_SIZE", "16k")
+    session = configure(spark.newSession())
+    for key in ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"):
+        session.conf.set(f"spark.sql.{key}", "-1")
+    return session
+
+
+def popular_course(session):
+    """40,000 enrollments, half of them in course 1."""
+    return session.range(0, 40_000, 1, 8).selectExpr("id AS student_id", "IF(id % 2 = 0, 1, id % 997) AS course_id", "'24S1' AS period",
+                                                     "TIMESTAMP_NTZ '2024-02-01' AS enrolled_at", "TIMESTAMP_NTZ '2024-02-02' AS loaded_at")
+
+
+def test_a_popular_course_is_checked_in_several_tasks(small_pieces):
+    ids = small_pieces.range(40_000).repartition(4)
+    checked = classify_enrollments(popular_course(small_pieces), ids.selectExpr("id AS student_id"), ids.selectExpr("id AS course_id").where("id > 0"))
+    rows = checked.collect()
+    assert len(rows) == 40_000 and all(r.reasons == ([] if r.course_id else ["unknown_course"]) for r in rows)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[course_id", checked._jdf.queryExecution().executedPlan().toString())
