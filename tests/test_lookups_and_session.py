@@ -13,7 +13,7 @@ import pytest
 from campus_analytics import session as settings
 from campus_analytics.functions.json import json_scalar
 from campus_analytics.operators import ordering
-from campus_analytics.plans import kpis, lookups, reports
+from campus_analytics.plans import duplicates, kpis, lookups, reports
 from campus_analytics.plans.common import Tables
 from campus_analytics.plans.enrollments import classify_enrollments, enrollment_outcomes
 from campus_analytics.session import configure
@@ -143,3 +143,11 @@ def test_a_popular_course_is_checked_in_several_tasks(small_pieces):
     rows = checked.collect()
     assert len(rows) == 40_000 and all(r.reasons == ([] if r.course_id else ["unknown_course"]) for r in rows)
     assert re.search(r"SortMergeJoin\(skew=true\) \[course_id", checked._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_popular_course_is_relinked_in_several_tasks(small_pieces):
+    merged = small_pieces.range(1, 40_000).repartition(4).selectExpr("id AS removed", "id - 1 AS kept")
+    moved = duplicates.relink(popular_course(small_pieces), "course_id", merged)
+    rows = moved.collect()
+    assert sorted(r.course_id for r in rows) == sorted(max(1 if k % 2 == 0 else k % 997, 1) - 1 for k in range(40_000))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[course_id", moved._jdf.queryExecution().executedPlan().toString())
